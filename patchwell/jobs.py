@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patchwell.config import RunConfig, Status
 from patchwell.operators import classify as classify_ops
-from patchwell.operators import history, resolve, versioning
+from patchwell.operators import history, linkage, profiles, resolve, sketches, uploads, versioning
 from patchwell.operators.reports import activity_by_day, sorted_report, summary_by_field
 from patchwell.plans import files as file_plans
 from patchwell.plans.run import apply_upload_file as run_upload_file
@@ -249,3 +249,298 @@ def last_retired_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_retired_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each person's most recently retired address text, preferred or not."""
     return history.last_retired_address(read_table(spark, tables_dir, "person_address"))
+
+
+def phone_validity_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phone versions as validity intervals, numbered within each person."""
+    return history.phone_validity_intervals(read_table(spark, tables_dir, "person_attribute"), CFG)
+
+
+def address_validity_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address versions as validity intervals, numbered within each person."""
+    return history.address_validity_intervals(read_table(spark, tables_dir, "person_address"), CFG)
+
+
+def phones_as_of(spark: SparkSession, tables_dir: str, instant: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Every person's phones as they stood at a past instant."""
+    return history.phones_as_of(read_table(spark, tables_dir, "person_attribute"), instant, CFG)
+
+
+def phone_changes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts of phone versions created and retired."""
+    return history.phone_changes_by_month(read_table(spark, tables_dir, "person_attribute"), CFG)
+
+
+def most_changed_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 persons whose phone was replaced most often."""
+    return history.most_changed_phones(read_table(spark, tables_dir, "person_attribute"), 100, CFG)
+
+
+def void_reason_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retired phones whose reason names a value the person never had."""
+    return history.void_reason_mismatch(read_table(spark, tables_dir, "person_attribute"), CFG)
+
+
+def retirement_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons whose latest phone retirement time is shared by several rows."""
+    return history.retirement_ties(read_table(spark, tables_dir, "person_attribute"), CFG)
+
+
+def phone_history_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of phone versions per person."""
+    return history.phone_history_depth(read_table(spark, tables_dir, "person_attribute"), CFG)
+
+
+def retired_without_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retired attribute and address rows without a retirement time."""
+    return history.retired_without_date(read_table(spark, tables_dir, "person_attribute"),
+                                        read_table(spark, tables_dir, "person_address"))
+
+
+def retirements_by_user_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retirements per acting user and day across phones and addresses."""
+    return history.retirements_by_user_day(read_table(spark, tables_dir, "person_attribute"),
+                                           read_table(spark, tables_dir, "person_address"))
+
+
+def master_changes_since(spark: SparkSession, tables_dir: str,
+                         watermark: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Versioned rows changed after the watermark; the next watermark is stored beside them."""
+    changes = history.master_changes_since(read_table(spark, tables_dir, "person_attribute"),
+                                           read_table(spark, tables_dir, "person_address"), watermark)
+    out = new_run_dir(spark, "master_changes_since")
+    stored = replace_table(changes, out + "/changes")
+    stored.agg(F.max("last_change").alias("next_watermark")).write.mode("overwrite").parquet(out + "/watermark")
+    return stored
+
+
+# ------------------------------------------------------------------ master-data profiles
+
+def _attributes(spark, tables_dir):
+    return read_table(spark, tables_dir, "person_attribute")
+
+
+def _addresses(spark, tables_dir):
+    return read_table(spark, tables_dir, "person_address")
+
+
+def _identifiers(spark, tables_dir):
+    return read_table(spark, tables_dir, "patient_identifier")
+
+
+def _persons(spark, tables_dir):
+    return read_table(spark, tables_dir, "person")
+
+
+def current_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every active phone attribute: what batch phones are compared against."""
+    return profiles.current_phones(_attributes(spark, tables_dir), CFG)
+
+
+def current_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every active preferred address with its compared line."""
+    return profiles.current_addresses(_addresses(spark, tables_dir))
+
+
+def invalid_active_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored active phones a batch would reject or that are not all digits."""
+    return profiles.invalid_active_phones(_attributes(spark, tables_dir), CFG)
+
+
+def shared_phone_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phone numbers active for several persons."""
+    return profiles.shared_phone_numbers(_attributes(spark, tables_dir), CFG)
+
+
+def phone_prefix_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons and phones per network prefix of valid active phones."""
+    return profiles.phone_prefix_counts(_attributes(spark, tables_dir), CFG)
+
+
+def persons_multiple_active_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons with more than one active phone."""
+    return profiles.persons_multiple_active_phones(_attributes(spark, tables_dir), CFG)
+
+
+def persons_multiple_preferred_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons with more than one active preferred address."""
+    return profiles.persons_multiple_preferred_addresses(_addresses(spark, tables_dir))
+
+
+def voided_preferred_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retired addresses still marked preferred, per person."""
+    return profiles.voided_preferred_addresses(_addresses(spark, tables_dir))
+
+
+def address_locality_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing locality parts of active preferred addresses per country."""
+    return profiles.address_locality_gaps(_addresses(spark, tables_dir))
+
+
+def address_line_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active preferred addresses by which lines hold text."""
+    return profiles.address_line_layout(_addresses(spark, tables_dir))
+
+
+def over_long_master_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored address lines longer than a batch may carry."""
+    return profiles.over_long_master_text(_addresses(spark, tables_dir), CFG.max_address_chars)
+
+
+def implausible_birthdates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Living records with a missing, future or pre-1900 birthdate."""
+    return profiles.implausible_birthdates(_persons(spark, tables_dir), CFG.run_date, CFG)
+
+
+def identifier_format_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active treatment numbers stored with stray case or spaces."""
+    return profiles.identifier_format_variants(_identifiers(spark, tables_dir), CFG)
+
+
+def ambiguous_treatment_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active treatment numbers naming more than one patient."""
+    return profiles.ambiguous_treatment_numbers(_identifiers(spark, tables_dir), CFG)
+
+
+def identifiers_without_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active treatment numbers whose patient has no person row."""
+    return profiles.identifiers_without_person(_identifiers(spark, tables_dir), _persons(spark, tables_dir), CFG)
+
+
+def persons_without_treatment_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Living records without an active treatment number."""
+    return profiles.persons_without_treatment_number(_persons(spark, tables_dir), _identifiers(spark, tables_dir), CFG)
+
+
+def contact_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per person with treatment number, current phone, address and birthdate."""
+    return profiles.contact_snapshot(_persons(spark, tables_dir), _identifiers(spark, tables_dir),
+                                     _attributes(spark, tables_dir), _addresses(spark, tables_dir), CFG)
+
+
+def approx_birth_year_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate birth-year quartiles per gender for living records."""
+    return sketches.approx_birth_year_quantiles(_persons(spark, tables_dir))
+
+
+def approx_distinct_phones_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct active phones per country of the preferred address."""
+    return sketches.approx_distinct_phones_by_country(_attributes(spark, tables_dir), _addresses(spark, tables_dir), CFG)
+
+
+def linked_person_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons linked by a shared active phone or treatment number, grouped transitively."""
+    return linkage.linked_person_groups(_attributes(spark, tables_dir), _identifiers(spark, tables_dir), CFG)
+
+
+def near_duplicate_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address texts that differ only by spelling, spacing or abbreviation."""
+    return linkage.near_duplicate_addresses(_addresses(spark, tables_dir))
+
+
+def possible_duplicate_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored candidate pairs of persons likely to be the same patient."""
+    return linkage.possible_duplicate_persons(_persons(spark, tables_dir), _attributes(spark, tables_dir),
+                                              _addresses(spark, tables_dir), _identifiers(spark, tables_dir), CFG)
+
+
+# ------------------------------------------------------------------ uploads and form entries
+
+def upload_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and data lines per upload day, with the largest file."""
+    return uploads.upload_volume_by_day(_files(spark, tables_dir), _lines(spark, tables_dir))
+
+
+def uploads_by_user_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload activity per user and day: files, data lines, accepted and rejected lines."""
+    lines = _lines(spark, tables_dir)
+    parsed = loader.parse_lines(lines, CFG)
+    return uploads.uploads_by_user_day(_files(spark, tables_dir), lines, loader.accepted_rows(parsed),
+                                       loader.rejected_rows(parsed))
+
+
+def reject_reasons_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per file and reason."""
+    return uploads.reject_reasons_per_file(loader.quarantine_upload_rejects(_lines(spark, tables_dir), CFG))
+
+
+def busiest_art_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 treatment numbers named by the most accepted lines."""
+    return uploads.busiest_art_ids(load_upload_lines(spark, tables_dir), 20)
+
+
+def approx_frequent_art_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treatment numbers named by at least 0.5% of accepted lines."""
+    return uploads.frequent_art_ids(load_upload_lines(spark, tables_dir), 0.005)
+
+
+def batch_repeated_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients named by more than one line of the same file."""
+    resolved = resolve.resolve_art_ids(load_upload_lines(spark, tables_dir), _identifiers(spark, tables_dir), CFG)
+    return uploads.batch_repeated_patients(resolved)
+
+
+def conflicting_batch_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients given different values for one field within one file."""
+    resolved = resolve.resolve_art_ids(load_upload_lines(spark, tables_dir), _identifiers(spark, tables_dir), CFG)
+    return uploads.conflicting_batch_updates(resolved)
+
+
+def repeated_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded files whose content repeats an earlier upload."""
+    return uploads.repeated_upload_files(_files(spark, tables_dir), _lines(spark, tables_dir), CFG)
+
+
+def manual_sync_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late form entries reach the server, per entry day."""
+    return uploads.manual_sync_delay(read_table(spark, tables_dir, "manual_updates"))
+
+
+# ------------------------------------------------------------------ form entries, sequences, streams
+
+def apply_manual_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all form entries as one batch of literal rows; one status row per request."""
+    from patchwell.plans.manual import apply_manual_updates as run_manual
+
+    statuses, _ = run_manual(spark, read_table(spark, tables_dir, "manual_updates"),
+                             read_masters(spark, tables_dir), CFG, out_dir=new_run_dir(spark, "apply_manual_updates"))
+    return statuses
+
+
+def apply_uploads_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every uploaded file in upload order, each run on the masters left by the one before."""
+    from patchwell.plans.sequence import apply_uploads_in_order as run_in_order
+
+    staging = run_in_order(spark, _lines(spark, tables_dir), _files(spark, tables_dir),
+                           read_masters(spark, tables_dir), new_run_dir(spark, "apply_uploads_in_order"), CFG)
+    return staging.select("file_id", "line_no", "patient_id", "phone_status", "address_status",
+                          "birthdate_status", "old_birthdate")
+
+
+def stream_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the upload lines into accepted and rejected sinks, then read both."""
+    from patchwell.streaming.upload_stream import stream_upload_lines as run_stream
+
+    return run_stream(spark, tables_dir, new_run_dir(spark, "stream_upload_lines"), CFG,
+                      file_glob="upload_lines.parquet")
+
+
+def manual_updates_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming count of distinct form requests per entry day and site."""
+    from patchwell.streaming.manual_stream import start_requests_per_day
+
+    query, table = start_requests_per_day(spark, tables_dir, new_run_dir(spark, "manual_updates_per_day"),
+                                          file_glob="manual_updates.parquet")
+    query.awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_manual_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply form entries as a stream, each against the state left by earlier ones."""
+    from patchwell.streaming.manual_stream import apply_requests_stream, request_statuses
+
+    out = new_run_dir(spark, "stream_manual_updates")
+    query = apply_requests_stream(spark, tables_dir, read_masters(spark, tables_dir, with_facilities=False),
+                                  out, CFG, file_glob="manual_updates.parquet")
+    query.awaitTermination()
+    return request_statuses(spark, out)

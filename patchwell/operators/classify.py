@@ -48,7 +48,7 @@ def active_address_keys(addresses: DataFrame) -> DataFrame:
     )
 
 
-def _match_flag(batch: DataFrame, master_keys: DataFrame, on: list[str], flag: str,
+def match_flag(batch: DataFrame, master_keys: DataFrame, on: list[str], flag: str,
                 small: bool) -> DataFrame:
     found = (
         restrict_to_keys(master_keys, batch.select(*on), on, small)
@@ -119,9 +119,9 @@ def classify_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfi
         "_phone_key": text_key("new_phone"),
         "_addr_key": text_key(trim_spaces("new_address")),
     })
-    known = _match_flag(known, active_phone_keys(masters.attributes, cfg),
+    known = match_flag(known, active_phone_keys(masters.attributes, cfg),
                         ["patient_id", "_phone_key"], "_phone_match", small)
-    known = _match_flag(known, active_address_keys(masters.addresses),
+    known = match_flag(known, active_address_keys(masters.addresses),
                         ["patient_id", "_addr_key"], "_addr_match", small)
     persons = restrict_to_keys(
         masters.persons.select(
