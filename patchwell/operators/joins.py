@@ -28,9 +28,14 @@ def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how:
 
 
 def restrict_to_keys(master: DataFrame, batch_keys: DataFrame, on: Sequence[str], small: bool) -> DataFrame:
-    """Master rows whose key occurs in the batch (a semi join on the distinct batch keys)."""
-    keys = batch_keys.select(*on).dropna().distinct()
-    return lookup_join(master, keys, list(on), "left_semi", small)
+    """Master rows whose key occurs in the batch (a semi join on the batch keys).
+
+    A small key set is broadcast as it is: a semi join ignores repeated keys, so no shuffle is
+    spent on removing them. A large one is deduplicated first (partial aggregation makes a hot
+    key cheap) before both sides shuffle.
+    """
+    keys = batch_keys.select(*on).dropna()
+    return lookup_join(master, keys if small else keys.distinct(), list(on), "left_semi", small)
 
 
 def left_lookup(batch: DataFrame, lookup: DataFrame, on: Sequence[str], small: bool) -> DataFrame:

@@ -4,7 +4,8 @@ A window ``row_number() over (partition by g order by o)`` sends every row of a
 task. Here the rows are range-partitioned on ``(g, o)`` instead, so a hot group is spread over
 several tasks, each sorted locally. A small table of (group, partition) counts then gives every
 partition the number of the group's rows that precede it, and each row adds its position inside
-the partition.
+the partition. The placed rows are checkpointed once, so counts and rows come from one
+evaluation.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchwell.operators.joins import fits, lookup_join
+from patchwell.session import checkpoint_dir
 
 
 def row_number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
@@ -27,11 +29,16 @@ def row_number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     """
     keys = [*group_cols, *order_cols]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Positions are only meaningful for one evaluation of the placement, and both the counts
+    # and the rows below read it; so it is written once to the shared checkpoint folder (which
+    # also survives the loss of an executor) and both read the stored copy.
+    checkpoint_dir(df.sparkSession)
     placed = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     spans = placed.groupBy(*group_cols, "_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first_pos"))

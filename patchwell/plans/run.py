@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from patchwell.config import RunConfig
 from patchwell.operators.classify import classify_batch, finalize_statuses
+from patchwell.operators.joins import fits
 from patchwell.operators.reports import activity_by_day, detail_report, summary_by_field
 from patchwell.operators.versioning import (
     default_locality,
@@ -51,9 +52,9 @@ class RunResult:
 
 
 def stage_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
-                run_date: Column | None = None) -> DataFrame:
+                run_date: Column | None = None, small: bool | None = None) -> DataFrame:
     """Classified, finalized staging rows (every 'ready' becomes 'updated successfully')."""
-    classified = classify_batch(batch, masters, cfg, run_date)
+    classified = classify_batch(batch, masters, cfg, run_date, small)
     return finalize_statuses(classified).withColumn("date_created", run_ts(cfg))
 
 
@@ -75,15 +76,18 @@ def run_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
     staged = stage_batch(batch, masters, cfg)
     staging = staged.select(*[c for c in STAGING_COLUMNS if c in staged.columns])
     staging = _store(staging, out_dir, "staging")
+    # One count of the stored staging rows bounds every per-person change set of the run.
+    small = fits(staging, cfg.broadcast_max_rows)
     last_wins = duplicates == "last_wins"
     defaults = default_locality(masters.facilities, cfg)
-    attributes = _store(version_phones(masters.attributes, staging, cfg, last_wins), out_dir, "person_attribute")
-    persons = _store(overwrite_birthdates(masters.persons, staging, cfg), out_dir, "person")
+    attributes = _store(version_phones(masters.attributes, staging, cfg, last_wins, small),
+                        out_dir, "person_attribute")
+    persons = _store(overwrite_birthdates(masters.persons, staging, cfg, small), out_dir, "person")
     addresses = _store(
-        version_addresses(masters.addresses, staging, defaults, cfg, locality, last_wins),
+        version_addresses(masters.addresses, staging, defaults, cfg, locality, last_wins, small),
         out_dir, "person_address",
     )
-    detail = _store(detail_report(staging, attributes, addresses, cfg), out_dir, "report")
+    detail = _store(detail_report(staging, attributes, addresses, cfg, small=small), out_dir, "report")
     after = masters.with_tables(attributes=attributes, persons=persons, addresses=addresses)
     return RunResult(
         staging=staging,
