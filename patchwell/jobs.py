@@ -186,7 +186,12 @@ def apply_upload_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def version_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phone attribute table after applying the earliest uploaded file."""
-    return _apply_first_file(spark, tables_dir, "version_phones").masters.attributes
+    after = _apply_first_file(spark, tables_dir, "version_phones").masters.attributes
+    leading = ["person_attribute_id", "person_id", "value", "person_attribute_type_id", "creator",
+               "date_created", "changed_by", "date_changed", "voided", "voided_by", "date_voided",
+               "uuid", "void_reason"]
+    return after.select(*[c for c in leading if c in after.columns],
+                        *[c for c in after.columns if c not in leading])
 
 
 def overwrite_birthdates(spark: SparkSession, tables_dir: str) -> DataFrame:

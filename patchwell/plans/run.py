@@ -14,6 +14,7 @@ back, which also cuts the lineage of everything built on them.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +65,20 @@ def _store(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     return sinks.write_snapshot(df, os.path.join(out_dir, name))
 
 
+def _store_together(frames: dict[str, DataFrame], out_dir: str | None) -> dict[str, DataFrame]:
+    """Store independent outputs with concurrent Spark jobs.
+
+    Each output is a separate job that often leaves most of the cluster idle on its own (a small
+    batch rewrites a master table in one pass), so the jobs are submitted from driver threads and
+    share the executors.
+    """
+    if out_dir is None or len(frames) == 1:
+        return {name: _store(df, out_dir, name) for name, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(_store, df, out_dir, name) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
               out_dir: str | None = None, duplicates: str = "apply_all",
               locality: str = "as_written") -> RunResult:
@@ -80,13 +95,13 @@ def run_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
     small = fits(staging, cfg.broadcast_max_rows)
     last_wins = duplicates == "last_wins"
     defaults = default_locality(masters.facilities, cfg)
-    attributes = _store(version_phones(masters.attributes, staging, cfg, last_wins, small),
-                        out_dir, "person_attribute")
-    persons = _store(overwrite_birthdates(masters.persons, staging, cfg, small), out_dir, "person")
-    addresses = _store(
-        version_addresses(masters.addresses, staging, defaults, cfg, locality, last_wins, small),
-        out_dir, "person_address",
-    )
+    stored = _store_together({
+        "person_attribute": version_phones(masters.attributes, staging, cfg, last_wins, small),
+        "person": overwrite_birthdates(masters.persons, staging, cfg, small),
+        "person_address": version_addresses(masters.addresses, staging, defaults, cfg, locality,
+                                             last_wins, small),
+    }, out_dir)
+    attributes, persons, addresses = stored["person_attribute"], stored["person"], stored["person_address"]
     detail = _store(detail_report(staging, attributes, addresses, cfg, small=small), out_dir, "report")
     after = masters.with_tables(attributes=attributes, persons=persons, addresses=addresses)
     return RunResult(
@@ -109,15 +124,19 @@ def apply_upload_file(spark: SparkSession, upload_lines: DataFrame, file_id: int
     """
     lines = upload_lines.filter(F.col("file_id") == F.lit(file_id))
     parsed = parse_lines(lines, cfg)
-    if out_dir is not None:
-        sinks.ensure_run_tables(spark, out_dir)
-        rejects = sinks.replace_table(
+    batch = accepted_rows(parsed)
+    if out_dir is None:
+        result = run_batch(batch, masters, cfg, out_dir, duplicates, locality)
+        result.rejects = rejected_rows(parsed)
+        return result
+    sinks.ensure_run_tables(spark, out_dir)
+    # The quarantine write needs nothing from the run, so it proceeds beside it.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        quarantined = pool.submit(
+            sinks.replace_table,
             sinks.add_missing_columns(rejected_rows(parsed), sinks.QUARANTINE_SCHEMA),
             os.path.join(out_dir, "quarantine"),
         )
-    else:
-        rejects = rejected_rows(parsed)
-    batch = accepted_rows(parsed)
-    result = run_batch(batch, masters, cfg, out_dir, duplicates, locality)
-    result.rejects = rejects
+        result = run_batch(batch, masters, cfg, out_dir, duplicates, locality)
+        result.rejects = quarantined.result()
     return result

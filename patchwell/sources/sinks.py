@@ -7,6 +7,7 @@ folder, so a failed run leaves everything it read untouched and is simply run ag
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +62,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def ensure_run_tables(spark: SparkSession, run_root: str, tables: dict = RUN_TABLES) -> dict[str, str]:
     """Create empty staging, report and quarantine tables under ``run_root`` when absent."""
-    paths = {}
-    for name, schema in tables.items():
-        path = os.path.join(run_root, name)
-        if not _exists(spark, path):
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-        paths[name] = path
+    paths = {name: os.path.join(run_root, name) for name in tables}
+    missing = [name for name, path in paths.items() if not _exists(spark, path)]
+
+    def create(name: str) -> None:
+        spark.createDataFrame([], tables[name]).write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:
+        list(pool.map(create, missing))
     return paths
 
 
