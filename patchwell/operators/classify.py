@@ -94,13 +94,16 @@ def birthdate_status(run_date: Column, run_cfg: RunConfig = RunConfig()) -> Colu
 
 
 def classify_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
-                   run_date: Column | None = None, small: bool | None = None) -> DataFrame:
+                   run_date: Column | None = None, small: bool | None = None,
+                   cached: list | None = None) -> DataFrame:
     """Add ``patient_id``, ``candidates``, ``old_birthdate`` and the three statuses to a batch.
 
     ``batch`` holds ``art_id``, ``new_phone``, ``new_address`` and ``new_birthdate`` plus any
     other columns, which pass through. ``run_date`` may be a per-row column (for example the day
     each file was uploaded); it defaults to the date of ``cfg.run_ts``. The batch keeps its row
     count. ``small`` says the batch is within the broadcast limit (counted when not given).
+    The resolved batch is cached while the result is computed; a caller that stores the result
+    passes ``cached`` (a list) to receive that frame and release it afterwards.
     """
     if small is None:
         small = fits(batch, cfg.broadcast_max_rows)
@@ -114,6 +117,8 @@ def classify_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfi
         .withColumn("_run_date", run_date)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if cached is not None:
+        cached.append(resolved)
 
     known = resolved.filter(F.col("patient_id").isNotNull()).withColumns({
         "_phone_key": text_key("new_phone"),

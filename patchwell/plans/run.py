@@ -53,9 +53,10 @@ class RunResult:
 
 
 def stage_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
-                run_date: Column | None = None, small: bool | None = None) -> DataFrame:
+                run_date: Column | None = None, small: bool | None = None,
+                cached: list | None = None) -> DataFrame:
     """Classified, finalized staging rows (every 'ready' becomes 'updated successfully')."""
-    classified = classify_batch(batch, masters, cfg, run_date, small)
+    classified = classify_batch(batch, masters, cfg, run_date, small, cached)
     return finalize_statuses(classified).withColumn("date_created", run_ts(cfg))
 
 
@@ -88,9 +89,14 @@ def run_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
     ``"last_wins"`` appends only each patient's last one. ``locality`` is passed to
     ``version_addresses``.
     """
-    staged = stage_batch(batch, masters, cfg)
+    cached: list = []
+    staged = stage_batch(batch, masters, cfg, cached=cached)
     staging = staged.select(*[c for c in STAGING_COLUMNS if c in staged.columns])
     staging = _store(staging, out_dir, "staging")
+    if out_dir is not None:
+        # Staging is stored and read back from storage; the working cache is no longer needed.
+        for frame in cached:
+            frame.unpersist()
     # One count of the stored staging rows bounds every per-person change set of the run.
     small = fits(staging, cfg.broadcast_max_rows)
     last_wins = duplicates == "last_wins"

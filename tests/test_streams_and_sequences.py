@@ -69,3 +69,32 @@ def test_sequence_sees_earlier_runs_and_resumes(spark):
     runs = sorted(os.listdir(root))
     again = apply_uploads_in_order(spark, lines, files, _masters(spark), root, RunConfig())
     assert sorted(os.listdir(root)) == runs and again.count() == staging.count()
+
+
+def test_layered_sequence_equals_chained_full_runs(spark):
+    # Three made-up files touching overlapping patients; compaction after every file.
+    from patchwell.plans.run import apply_upload_file
+    from patchwell.plans.sequence import final_masters
+
+    header = "art_id,new_phone,new_address,new_birthdate"
+    lines = spark.createDataFrame([
+        (1, 1, header), (1, 2, "PX1,09100000001,New Road 1,1961-01-01"), (1, 3, "PX5,,New Road 5,"),
+        (2, 1, header), (2, 2, "PX1,09100000011,New Road 1,"), (2, 3, "PX6,09100000006,A6,1970-01-01"),
+        (3, 1, header), (3, 2, "PX6,09100000006,B6,"), (3, 3, "PX2,,,1999-09-09"),
+    ], "file_id long, line_no int, line string")
+    files = spark.createDataFrame([(f, dt.datetime(2025, 3, f, 9, 0)) for f in (1, 2, 3)],
+                                  "file_id long, uploaded_at timestamp_ntz")
+    masters = _masters(spark)
+    root = tempfile.mkdtemp(prefix="sequence-")
+    layered = apply_uploads_in_order(spark, lines, files, masters, root, RunConfig(), compact_every=1)
+    current, chained = masters, []
+    for f in (1, 2, 3):
+        result = apply_upload_file(spark, lines, f, current, RunConfig().at(dt.datetime(2025, 3, f, 9, 0)),
+                                   out_dir=tempfile.mkdtemp(prefix="chained-"))
+        chained += [tuple(r) for r in result.staging.collect()]
+        current = result.masters
+    assert sorted(map(tuple, layered.select(*result.staging.columns).collect()), key=str) == sorted(chained, key=str)
+    final = final_masters(spark, masters, root)
+    for attr in ("attributes", "persons", "addresses"):
+        a, b = getattr(final, attr), getattr(current, attr)
+        assert a.count() == b.count() and a.exceptAll(b.select(*a.columns)).count() == 0
