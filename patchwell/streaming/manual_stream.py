@@ -228,8 +228,13 @@ def apply_request_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ma
     seen = os.path.join(out_dir, "statuses")
     fresh = batch.dropDuplicates(["request_id"])
     if _exists(spark, seen):
-        done_ids = spark.read.parquet(seen).filter(F.col("batch") < batch_id).select("request_id")
-        fresh = fresh.join(done_ids, "request_id", "left_anti")
+        # A copy of a request may arrive in a later batch: drop ids applied before. The history
+        # is first cut down to this batch's ids, so it is never shuffled as a whole.
+        small = fits(fresh, cfg.broadcast_max_rows)
+        done_ids = restrict_to_keys(
+            spark.read.parquet(seen).filter(F.col("batch") < batch_id).select("request_id"),
+            fresh.select("request_id"), ["request_id"], small)
+        fresh = fresh.join(F.broadcast(done_ids) if small else done_ids, "request_id", "left_anti")
     parsed = parse_requests(fresh).persist()
     accepted = parsed.filter(F.col("reject_reason").isNull())
     judged = judge_in_order(accepted, masters, overlay, cfg).persist()

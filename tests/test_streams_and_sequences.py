@@ -98,3 +98,45 @@ def test_layered_sequence_equals_chained_full_runs(spark):
     for attr in ("attributes", "persons", "addresses"):
         a, b = getattr(final, attr), getattr(current, attr)
         assert a.count() == b.count() and a.exceptAll(b.select(*a.columns)).count() == 0
+
+
+def test_form_entry_stream_restarts_without_loss_or_repeat(spark):
+    from patchwell.sources.tables import read_masters
+    from patchwell.streaming.manual_stream import apply_requests_stream, request_statuses
+    from tests.test_brute_force import _sequential_form_entries
+
+    tables = data_dir("odd")
+    requests = spark.read.parquet(f"{tables}/manual_updates.parquet")
+    ordered = requests.withColumn("_t", F.col("received_at").cast("string"))
+    middle = sorted(r._t for r in ordered.select("_t").collect())[requests.count() // 2]
+    source, out = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="applied-")
+    masters = read_masters(spark, tables, with_facilities=False)
+    ordered.filter(F.col("_t") < middle).drop("_t").write.mode("append").parquet(source)
+    apply_requests_stream(spark, source, masters, out).awaitTermination()
+    first = request_statuses(spark, out).count()
+    # The later arrivals land while the job is down; the restart picks up only them.
+    ordered.filter(F.col("_t") >= middle).drop("_t").write.mode("append").parquet(source)
+    apply_requests_stream(spark, source, masters, out).awaitTermination()
+    got = {r.request_id: (r.patient_id, r.phone_status, r.address_status, r.birthdate_status)
+           for r in request_statuses(spark, out).collect()}
+    assert 0 < first < len(got)
+    assert request_statuses(spark, out).count() == len(got)
+    assert got == _sequential_form_entries("odd")
+
+
+def test_line_stream_restarts_without_loss_or_repeat(spark):
+    from patchwell.streaming.upload_stream import start_upload_line_streams, streamed_lines
+
+    tables = data_dir("sf0.01")
+    lines = spark.read.parquet(f"{tables}/upload_lines.parquet")
+    source, out = tempfile.mkdtemp(prefix="lines-"), tempfile.mkdtemp(prefix="parsed-")
+    lines.filter("file_id % 2 = 0").write.mode("append").parquet(source)
+    for q in start_upload_line_streams(spark, source, out):
+        q.awaitTermination()
+    lines.filter("file_id % 2 = 1").write.mode("append").parquet(source)
+    for q in start_upload_line_streams(spark, source, out):
+        q.awaitTermination()
+    got = streamed_lines(spark, out)
+    expected = jobs.stream_upload_lines(spark, tables)
+    assert got.count() == expected.count() == lines.filter("line_no > 1").count()
+    assert got.exceptAll(expected).count() == 0
