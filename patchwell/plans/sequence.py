@@ -50,7 +50,7 @@ LAYERED = {"person_attribute": "attributes", "person": "persons", "person_addres
 
 def _completed(spark: SparkSession, root: str) -> list:
     path = os.path.join(root, "completed")
-    if not sinks._exists(spark, path):
+    if not sinks.path_exists(spark, path):
         return []
     return sorted(spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect(), key=lambda r: r["seq"])
 

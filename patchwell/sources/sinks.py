@@ -53,7 +53,7 @@ QUARANTINE_SCHEMA = T.StructType([
 RUN_TABLES = {"staging": STAGING_SCHEMA, "report": REPORT_SCHEMA, "quarantine": QUARANTINE_SCHEMA}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -63,7 +63,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def ensure_run_tables(spark: SparkSession, run_root: str, tables: dict = RUN_TABLES) -> dict[str, str]:
     """Create empty staging, report and quarantine tables under ``run_root`` when absent."""
     paths = {name: os.path.join(run_root, name) for name in tables}
-    missing = [name for name, path in paths.items() if not _exists(spark, path)]
+    missing = [name for name, path in paths.items() if not path_exists(spark, path)]
 
     def create(name: str) -> None:
         spark.createDataFrame([], tables[name]).write.mode("overwrite").parquet(paths[name])

@@ -27,7 +27,7 @@ from patchwell.functions.text import is_blank, text_key, trim_spaces
 from patchwell.operators.classify import match_flag, active_address_keys, active_phone_keys
 from patchwell.operators.joins import fits, left_lookup, restrict_to_keys
 from patchwell.operators.resolve import resolve_art_ids
-from patchwell.sources.sinks import _exists
+from patchwell.sources.sinks import path_exists
 from patchwell.sources.tables import Masters
 
 REQUEST_SCHEMA = T.StructType([
@@ -95,7 +95,7 @@ def start_requests_per_day(spark: SparkSession, source: str, out_dir: str, avail
 # ---------------------------------------------------------------- applying requests in order
 
 def _read_overlay(spark: SparkSession, path: str) -> DataFrame:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(OVERLAY_SCHEMA).parquet(path)
     return spark.createDataFrame([], OVERLAY_SCHEMA)
 
@@ -227,7 +227,7 @@ def apply_request_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ma
     overlay = _read_overlay(spark, previous)
     seen = os.path.join(out_dir, "statuses")
     fresh = batch.dropDuplicates(["request_id"])
-    if _exists(spark, seen):
+    if path_exists(spark, seen):
         # A copy of a request may arrive in a later batch: drop ids applied before. The history
         # is first cut down to this batch's ids, so it is never shuffled as a whole.
         small = fits(fresh, cfg.broadcast_max_rows)
