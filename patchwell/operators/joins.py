@@ -42,15 +42,24 @@ def left_lookup(batch: DataFrame, lookup: DataFrame, on: Sequence[str], small: b
     """Left join of a per-key lookup into the batch, keeping the batch's row count.
 
     ``lookup`` must hold at most one row per key. When it is small it is broadcast and the batch
-    is not shuffled. Otherwise only batch rows with a complete key take part in the shuffle join:
-    rows with a NULL key cannot match, and sending them all to one reducer would make a hot
-    partition, so they bypass the join and are unioned back.
+    is not shuffled. Otherwise both sides shuffle on the key:
+
+    * rows with a NULL key cannot match, but hashing them all alike would send them to one
+      reducer; they get a nonzero salt instead (the lookup side's salt is 0), which spreads them
+      over all partitions and keeps them unmatched, in the same single pass;
+    * a key that holds a large share of the batch lands in one partition; adaptive execution
+      (``spark.sql.adaptive.skewJoin.enabled``) splits that partition into several tasks and
+      repeats the lookup's matching rows for each, which is the salting of a hot key done at run
+      time with measured sizes.
     """
     on = list(on)
     if small:
         return batch.join(F.broadcast(lookup), on, "left")
-    has_key = F.lit(True)
+    any_null = F.lit(False)
     for c in on:
-        has_key = has_key & F.col(c).isNotNull()
-    joined = batch.filter(has_key).join(lookup, on, "left")
-    return joined.unionByName(batch.filter(~has_key), allowMissingColumns=True)
+        any_null = any_null | F.col(c).isNull()
+    salt = F.when(any_null, F.pmod(F.xxhash64(*[F.col(c) for c in batch.columns]), F.lit(1023)) + 1) \
+        .otherwise(F.lit(0)).cast("int")
+    salted = batch.withColumn("_null_salt", salt)
+    return salted.join(lookup.withColumn("_null_salt", F.lit(0)), [*on, "_null_salt"], "left") \
+        .drop("_null_salt")

@@ -72,7 +72,7 @@ def layered_masters(spark: SparkSession, base: Masters, run_dirs: list[str],
     touched = spark.read.parquet(*[os.path.join(d, "touched") for d in run_dirs])
     latest = touched.groupBy("person_id").agg(F.max("_seq").alias("_seq"))
     if fits(latest, cfg.broadcast_max_rows):
-        latest = F.broadcast(latest.persist())
+        latest = F.broadcast(latest)
     views = {}
     for table, attr in LAYERED.items():
         base_rows = getattr(base, attr)

@@ -25,7 +25,8 @@ def test_classification_same_on_both_paths(spark):
     tables = data_dir("odd")
     batch = load_upload_lines(read_table(spark, tables, "upload_lines"))
     masters = read_masters(spark, tables)
-    _same(classify_batch(batch, masters, SHUFFLE), classify_batch(batch, masters, RunConfig()))
+    expected = classify_batch(batch, masters, RunConfig())
+    _same(classify_batch(batch, masters, SHUFFLE), expected)
     ids = read_table(spark, tables, "patient_identifier")
     _same(unresolved_art_ids(batch, ids, SHUFFLE), unresolved_art_ids(batch, ids, RunConfig()))
 
@@ -36,7 +37,8 @@ def test_run_same_on_both_paths(spark):
     masters = read_masters(spark, tables)
     runs = [apply_upload_file(spark, lines, 2, masters, cfg, out_dir=tempfile.mkdtemp(prefix="path-"))
             for cfg in (SHUFFLE, RunConfig())]
-    _same(runs[0].staging, runs[1].staging)
-    _same(runs[0].detail, runs[1].detail)
-    for attr in ("attributes", "persons", "addresses"):
-        _same(getattr(runs[0].masters, attr), getattr(runs[1].masters, attr))
+    for run in runs[:1]:
+        _same(run.staging, runs[1].staging)
+        _same(run.detail, runs[1].detail)
+        for attr in ("attributes", "persons", "addresses"):
+            _same(getattr(run.masters, attr), getattr(runs[1].masters, attr))
