@@ -42,3 +42,36 @@ def test_run_same_on_both_paths(spark):
         _same(run.detail, runs[1].detail)
         for attr in ("attributes", "persons", "addresses"):
             _same(getattr(run.masters, attr), getattr(runs[1].masters, attr))
+
+
+def test_hot_key_is_split_and_results_unchanged(spark):
+    from pyspark.sql import functions as F
+
+    from patchwell.operators.joins import left_lookup
+
+    # 40% of the made-up batch names one key; a tenth has no key at all.
+    rows = [(i, 7 if i % 5 < 2 else (None if i % 10 == 9 else i % 500)) for i in range(20000)]
+    batch = spark.createDataFrame(rows, "row long, k long")
+    lookup = spark.range(0, 500).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = left_lookup(batch, lookup, ["k"], small=False).select("row", "k", "v")
+        got = sorted(map(tuple, joined.collect()))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    expected = sorted((r, k, None if k is None else k * 10) for r, k in rows)
+    assert got == expected
+    assert "skew=true" in plan
