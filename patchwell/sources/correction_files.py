@@ -20,7 +20,8 @@ from patchwell.sources.upload_lines import BATCH_FIELDS
 def read_correction_files(spark: SparkSession, path: str, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Lines of one or more CSV files as ``(file_id, file_name, line_no, line)``, numbered from 1.
 
-    Both LF and CRLF endings are accepted. ``file_id`` numbers the files by path.
+    Both LF and CRLF endings are accepted. ``file_id`` is a 64-bit hash of the path, so a file
+    keeps its id on every run.
     """
     raw = (
         spark.read.text(path)
@@ -38,7 +39,7 @@ def read_correction_files(spark: SparkSession, path: str, cfg: RunConfig = RunCo
     blocks = blocks.select(
         "file_name", "_block", "_first_pos",
         (F.sum("_rows").over(file_order) - F.col("_rows")).alias("_offset"),
-        F.dense_rank().over(Window.orderBy("file_name")).cast("long").alias("file_id"),
+        F.xxhash64("file_name").alias("file_id"),
     )
     # one row per file split: bounded by the input size over the split size, and checked
     numbered = lookup_join(raw, blocks, ["file_name", "_block"], "inner", fits(blocks, cfg.broadcast_max_rows))
