@@ -101,14 +101,18 @@ def run_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
     small = fits(staging, cfg.broadcast_max_rows)
     last_wins = duplicates == "last_wins"
     defaults = default_locality(masters.facilities, cfg)
+    new_attributes = version_phones(masters.attributes, staging, cfg, last_wins, small)
+    new_addresses = version_addresses(masters.addresses, staging, defaults, cfg, locality, last_wins, small)
+    # The report reads only the batch patients' rows of the new tables, so it is computed from
+    # the same plans and written alongside the snapshots instead of after them.
     stored = _store_together({
-        "person_attribute": version_phones(masters.attributes, staging, cfg, last_wins, small),
+        "person_attribute": new_attributes,
         "person": overwrite_birthdates(masters.persons, staging, cfg, small),
-        "person_address": version_addresses(masters.addresses, staging, defaults, cfg, locality,
-                                             last_wins, small),
+        "person_address": new_addresses,
+        "report": detail_report(staging, new_attributes, new_addresses, cfg, small=small),
     }, out_dir)
     attributes, persons, addresses = stored["person_attribute"], stored["person"], stored["person_address"]
-    detail = _store(detail_report(staging, attributes, addresses, cfg, small=small), out_dir, "report")
+    detail = stored["report"]
     after = masters.with_tables(attributes=attributes, persons=persons, addresses=addresses)
     return RunResult(
         staging=staging,
