@@ -7,10 +7,10 @@ time and the dedup state stays bounded.
 
 ``apply_requests_stream`` applies entries in arrival order. Each micro-batch is judged with
 per-patient windows in (received_at, request_id) order against the state left by all earlier
-batches: the masters as given, overlaid by a small per-patient table of the last applied phone,
-address and birthdate. Every batch writes its statuses and the new overlay under its batch id,
-overwriting on replay, and the stream checkpoint records progress, so a restart neither repeats
-nor loses a request.
+batches: the masters as given, overlaid by per-patient layers of the last applied phone, address
+and birthdate. Every batch writes its statuses and its own layer (only the patients it changed)
+under its batch id, overwriting on replay, and the stream checkpoint records progress, so a
+restart neither repeats nor loses a request and no batch rewrites the state of earlier ones.
 """
 
 from __future__ import annotations
@@ -94,28 +94,49 @@ def start_requests_per_day(spark: SparkSession, source: str, out_dir: str, avail
 
 # ---------------------------------------------------------------- applying requests in order
 
-def _read_overlay(spark: SparkSession, path: str) -> DataFrame:
+LAYER_SCHEMA = T.StructType(OVERLAY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+
+
+def _read_overlay_layers(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """Per-patient changes written by the batches before ``batch_id`` (one folder per batch)."""
+    path = os.path.join(out_dir, "overlay")
     if path_exists(spark, path):
-        return spark.read.schema(OVERLAY_SCHEMA).parquet(path)
-    return spark.createDataFrame([], OVERLAY_SCHEMA)
+        return spark.read.schema(LAYER_SCHEMA).parquet(path).filter(F.col("batch") < batch_id)
+    return spark.createDataFrame([], LAYER_SCHEMA)
+
+
+def current_overlay(layers: DataFrame) -> DataFrame:
+    """Per patient and field, the value of the newest layer that changed that field."""
+    def newest(value: str, flag: str):
+        return F.max_by(value, F.when(F.col(flag), F.col("batch"))).alias(value)
+
+    return layers.groupBy("patient_id").agg(
+        newest("phone", "has_phone"), newest("address", "has_address"),
+        newest("birthdate", "has_birthdate"),
+        F.max("has_phone").alias("has_phone"), F.max("has_address").alias("has_address"),
+        F.max("has_birthdate").alias("has_birthdate"),
+    )
 
 
-def judge_in_order(requests: DataFrame, masters: Masters, overlay: DataFrame,
+def judge_in_order(requests: DataFrame, masters: Masters, overlay_layers: DataFrame,
                    cfg: RunConfig = RunConfig()) -> DataFrame:
     """Statuses of requests judged one after another within each patient.
 
-    Before a patient's first success in a field the state is the overlay value if any, else the
-    masters' active values; after a success the state is the previous valid request's value.
-    So a valid request is skipped when it equals the state, and otherwise succeeds.
+    Before a patient's first success in a field the state is the value left by earlier batches
+    (``overlay_layers``) if any, else the masters' active values; after a success the state is
+    the previous valid request's value. So a valid request is skipped when it equals the state,
+    and otherwise succeeds. Earlier batches' layers are cut down to this batch's patients first.
     """
     small = fits(requests, cfg.broadcast_max_rows)
     resolved = resolve_art_ids(requests, masters.identifiers, cfg, small)
     known = resolved.filter(F.col("patient_id").isNotNull()).withColumns({
         "_phone_key": text_key("new_phone"), "_addr_key": text_key(trim_spaces("new_address"))})
+    overlay = current_overlay(
+        restrict_to_keys(overlay_layers, known.select("patient_id"), ["patient_id"], small))
     ov = overlay.select("patient_id", text_key("phone").alias("_ov_pk"),
                         text_key(trim_spaces("address")).alias("_ov_ak"),
                         F.col("birthdate").alias("_ov_bd"), "has_phone", "has_address", "has_birthdate")
-    known = left_lookup(known, ov, ["patient_id"], small and fits(ov, cfg.broadcast_max_rows))
+    known = left_lookup(known, ov, ["patient_id"], small)
     known = match_flag(known, active_phone_keys(masters.attributes, cfg),
                         ["patient_id", "_phone_key"], "_p_in_master", small)
     known = match_flag(known, active_address_keys(masters.addresses),
@@ -182,31 +203,24 @@ def judge_in_order(requests: DataFrame, masters: Masters, overlay: DataFrame,
     return known.unionByName(unknown)
 
 
-def next_overlay(overlay: DataFrame, judged: DataFrame) -> DataFrame:
-    """The overlay after a batch: per patient, the value of its last successful request in each
-    field (later requests that matched it leave it unchanged)."""
+def overlay_layer(judged: DataFrame) -> DataFrame:
+    """This batch's layer: per patient with a success, the value of its last successful request
+    in each field and which fields changed."""
     order = F.struct("received_at", "request_id")
-    last = judged.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
-        F.max_by(F.when(F.col("phone_status") == Status.DONE, F.col("new_phone")),
-                 F.when(F.col("phone_status") == Status.DONE, order)).alias("phone"),
-        F.max_by(F.when(F.col("address_status") == Status.DONE, F.col("new_address")),
-                 F.when(F.col("address_status") == Status.DONE, order)).alias("address"),
-        F.max_by(F.when(F.col("birthdate_status") == Status.DONE, F.col("new_birthdate")),
-                 F.when(F.col("birthdate_status") == Status.DONE, order)).alias("birthdate"),
+
+    def last_done(status: str, value: str):
+        done = F.col(status) == Status.DONE
+        return F.max_by(F.when(done, F.col(value)), F.when(done, order)).alias(value)
+
+    return judged.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        last_done("phone_status", "new_phone").alias("phone"),
+        last_done("address_status", "new_address").alias("address"),
+        last_done("birthdate_status", "new_birthdate").alias("birthdate"),
         F.max(F.col("phone_status") == Status.DONE).alias("has_phone"),
         F.max(F.col("address_status") == Status.DONE).alias("has_address"),
         F.max(F.col("birthdate_status") == Status.DONE).alias("has_birthdate"),
-    )
-    merged = overlay.alias("o").join(last.alias("n"), "patient_id", "full")
-
-    def pick(value: str, flag: str):
-        newer = F.coalesce(F.col(f"n.{flag}"), F.lit(False))
-        return (F.when(newer, F.col(f"n.{value}")).otherwise(F.col(f"o.{value}")).alias(value),
-                (newer | F.coalesce(F.col(f"o.{flag}"), F.lit(False))).alias(flag))
-
-    cols = [c for pair in (pick("phone", "has_phone"), pick("address", "has_address"),
-                           pick("birthdate", "has_birthdate")) for c in pair]
-    return merged.select("patient_id", *cols).select(*OVERLAY_SCHEMA.fieldNames())
+    ).filter(F.col("has_phone") | F.col("has_address") | F.col("has_birthdate")).select(
+        *OVERLAY_SCHEMA.fieldNames())
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -223,8 +237,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def apply_request_batch(spark: SparkSession, batch: DataFrame, batch_id: int, masters: Masters,
                         out_dir: str, cfg: RunConfig = RunConfig()) -> None:
     """Judge and apply one micro-batch; idempotent for a given batch id."""
-    previous = os.path.join(out_dir, "overlay", f"batch={batch_id - 1}")
-    overlay = _read_overlay(spark, previous)
+    layers = _read_overlay_layers(spark, out_dir, batch_id)
     seen = os.path.join(out_dir, "statuses")
     fresh = batch.dropDuplicates(["request_id"])
     if path_exists(spark, seen):
@@ -237,7 +250,7 @@ def apply_request_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ma
         fresh = fresh.join(F.broadcast(done_ids) if small else done_ids, "request_id", "left_anti")
     parsed = parse_requests(fresh).persist()
     accepted = parsed.filter(F.col("reject_reason").isNull())
-    judged = judge_in_order(accepted, masters, overlay, cfg).persist()
+    judged = judge_in_order(accepted, masters, layers, cfg).persist()
     rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
         "request_id", F.lit(None).cast("long").alias("patient_id"),
         *[F.lit(None).cast("string").alias(c) for c in ("phone_status", "address_status", "birthdate_status")])
@@ -245,7 +258,7 @@ def apply_request_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ma
                              "birthdate_status").unionByName(rejected)
     statuses.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
         os.path.join(seen, f"batch={batch_id}"))
-    next_overlay(overlay, judged).write.mode("overwrite").parquet(
+    overlay_layer(judged).write.mode("overwrite").parquet(
         os.path.join(out_dir, "overlay", f"batch={batch_id}"))
     judged.unpersist()
     parsed.unpersist()
