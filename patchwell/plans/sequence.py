@@ -95,7 +95,8 @@ def run_file_layered(spark: SparkSession, upload_lines: DataFrame, file_id: int,
     """One file's run against the layered masters; writes its change layer. Returns staging."""
     current = layered_masters(spark, base, layers, cfg)
     parsed = parse_lines(upload_lines.filter(F.col("file_id") == F.lit(file_id)), cfg)
-    sinks.ensure_run_tables(spark, run_dir)
+    # Each run folder is new (or a partly written one being redone), and the run writes its
+    # staging, quarantine and report tables in full, so none has to be created empty first.
     with ThreadPoolExecutor(max_workers=1) as pool:
         quarantined = pool.submit(
             sinks.replace_table,
