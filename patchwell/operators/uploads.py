@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patchwell.config import RunConfig
 from patchwell.functions.text import not_blank, text_key, trim_spaces
-from patchwell.operators.joins import fits, lookup_join
+from patchwell.operators.joins import fits, lookup_join, restrict_to_keys
 
 
 def _lines_per_file(lines: DataFrame) -> DataFrame:
@@ -144,8 +144,9 @@ def repeated_upload_files(files: DataFrame, lines: DataFrame, cfg: RunConfig = R
     small = fits(candidates, cfg.broadcast_max_rows)
     # Confirm each candidate pair line by line: count the lines that differ.
     mine = lookup_join(lines, candidates.select("file_id", "original_file_id"), "file_id", "inner", small)
-    theirs = lines.select(F.col("file_id").alias("original_file_id"), "line_no",
-                          F.col("line").alias("_orig_line"))
+    theirs = restrict_to_keys(
+        lines.select(F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("_orig_line")),
+        candidates, ["original_file_id"], small)
     diffs = (
         mine.join(theirs, ["original_file_id", "line_no"], "left")
         .filter(~F.col("line").eqNullSafe(F.col("_orig_line")))
