@@ -54,3 +54,13 @@ def row_number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
         *df.columns,
         (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).cast("int").alias(out_col),
     )
+
+
+def number_batch_rows(batch: DataFrame, order_by: Sequence[str], out_col: str = "line_no",
+                      max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Number a batch's rows 1, 2, ... in ``order_by`` order (which must end in a unique column).
+
+    The rows are range-partitioned on the order, so the numbering never gathers the batch in one
+    task; partitions take their offsets from a table of per-partition counts.
+    """
+    return row_number_within(batch, [], order_by, out_col, max_broadcast_rows=max_broadcast_rows)

@@ -198,3 +198,14 @@ def test_streamed_form_entries_match_sequential_replay(spark, folder):
     got = {r.request_id: (r.patient_id, r.phone_status, r.address_status, r.birthdate_status)
            for r in jobs.stream_manual_updates(spark, data_dir(folder)).collect()}
     assert got == _sequential_form_entries(folder)
+
+
+def test_batch_rows_numbered_in_order(spark):
+    from patchwell.operators.ranking import number_batch_rows
+
+    rng = random.Random(11)
+    rows = [(rng.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "received long, request_id long")
+    got = number_batch_rows(df, ["received", "request_id"], "n").collect()
+    expected = {key: i + 1 for i, key in enumerate(sorted(rows))}
+    assert {(r.received, r.request_id): r.n for r in got} == expected
