@@ -50,3 +50,19 @@ def test_extra_master_columns_pass_through(spark):
     appended = after.filter(F.col("person_attribute_id").isNull())
     assert appended.count() == 3 and appended.filter(F.col("source_system").isNotNull()).count() == 0
     assert appended.first().date_created == dt.datetime(2025, 6, 15, 12, 0)
+
+
+def test_empty_second_line_hides_the_first(spark):
+    from tests.test_run import ADDR
+
+    masters = _masters(spark)
+    # Made-up person 1 gets an address whose street sits in address1 while address2 is empty.
+    addrs = spark.createDataFrame(
+        [(10, 1, 1, "Old Road 1", "", "Home City", "Home State", "Home Land", None, 7,
+          dt.datetime(2020, 1, 1), None, None, 0, None, None, "addr-1")], ADDR)
+    lines = _batch(spark).filter("line_no = 2").withColumn("new_address", F.lit("Old Road 1")) \
+        .withColumn("new_phone", F.lit(None).cast("string")).withColumn("new_birthdate", F.lit(None).cast("date"))
+    result = run_batch(lines, masters.with_tables(addresses=addrs), CFG)
+    assert result.staging.first().address_status == "updated successfully"
+    report = result.detail.filter("update_type = 'Address'").first()
+    assert report.old_value == "" and report.new_value == "Old Road 1"
