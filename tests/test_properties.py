@@ -49,3 +49,23 @@ def test_rerun_turns_successes_of_single_lines_into_skips(spark):
                 assert after == Status.SKIPPED, (r.line_no, c, before, after)
             else:
                 assert after == before
+
+
+def test_partitioning_does_not_change_results(spark):
+    from patchwell.operators.classify import classify_batch
+    from patchwell.sources.tables import read_masters, read_table
+    from patchwell.sources.upload_lines import load_upload_lines
+
+    tables = data_dir("odd")
+    batch = load_upload_lines(read_table(spark, tables, "upload_lines"))
+    masters = read_masters(spark, tables)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts, shuffle in ((1, "1"), (5, "3"), (13, "17")):
+            spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+            results.append(sorted(map(tuple, classify_batch(batch.repartition(parts), masters).collect()),
+                                  key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1] == results[2]
