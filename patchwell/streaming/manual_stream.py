@@ -67,8 +67,11 @@ def requests_per_day(requests: DataFrame, dedup_delay: str = "1 hour") -> DataFr
     )
 
 
-def _request_stream(spark: SparkSession, source: str, file_glob: str | None) -> DataFrame:
+def _request_stream(spark: SparkSession, source: str, file_glob: str | None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(REQUEST_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
@@ -97,12 +100,44 @@ def start_requests_per_day(spark: SparkSession, source: str, out_dir: str, avail
 LAYER_SCHEMA = T.StructType(OVERLAY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
 
 
+COMPACT_EVERY = 50
+
+
+def _compacted_upto(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
+    """The last batch folded into the newest compacted state before ``batch_id``, if any."""
+    path = os.path.join(out_dir, "overlay_base")
+    if not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(hpath)
+            if st.getPath().getName().startswith("upto=")
+            and path_exists(spark, os.path.join(st.getPath().toString(), "_SUCCESS"))]
+    earlier = [k for k in done if k < batch_id]
+    return max(earlier) if earlier else None
+
+
 def _read_overlay_layers(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
-    """Per-patient changes written by the batches before ``batch_id`` (one folder per batch)."""
+    """State left by the batches before ``batch_id``: the newest compacted state (stamped with
+    the last batch it covers) and the per-batch layers written after it."""
+    upto = _compacted_upto(spark, out_dir, batch_id)
+    layers = spark.createDataFrame([], LAYER_SCHEMA)
+    if upto is not None:
+        base = spark.read.schema(OVERLAY_SCHEMA).parquet(os.path.join(out_dir, "overlay_base", f"upto={upto}"))
+        layers = base.withColumn("batch", F.lit(upto).cast("long"))
     path = os.path.join(out_dir, "overlay")
     if path_exists(spark, path):
-        return spark.read.schema(LAYER_SCHEMA).parquet(path).filter(F.col("batch") < batch_id)
-    return spark.createDataFrame([], LAYER_SCHEMA)
+        lower = -1 if upto is None else upto
+        layers = layers.unionByName(spark.read.schema(LAYER_SCHEMA).parquet(path).filter(
+            (F.col("batch") > lower) & (F.col("batch") < batch_id)))
+    return layers
+
+
+def _compact(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """Fold all state through ``batch_id`` into one table, so later batches read few layers."""
+    state = current_overlay(_read_overlay_layers(spark, out_dir, batch_id + 1))
+    state.write.mode("overwrite").parquet(os.path.join(out_dir, "overlay_base", f"upto={batch_id}"))
 
 
 def current_overlay(layers: DataFrame) -> DataFrame:
@@ -235,7 +270,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def apply_request_batch(spark: SparkSession, batch: DataFrame, batch_id: int, masters: Masters,
-                        out_dir: str, cfg: RunConfig = RunConfig()) -> None:
+                        out_dir: str, cfg: RunConfig = RunConfig(), compact_every: int = COMPACT_EVERY) -> None:
     """Judge and apply one micro-batch; idempotent for a given batch id."""
     layers = _read_overlay_layers(spark, out_dir, batch_id)
     seen = os.path.join(out_dir, "statuses")
@@ -260,19 +295,24 @@ def apply_request_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ma
         os.path.join(seen, f"batch={batch_id}"))
     overlay_layer(judged).write.mode("overwrite").parquet(
         os.path.join(out_dir, "overlay", f"batch={batch_id}"))
+    if (batch_id + 1) % compact_every == 0:
+        _compact(spark, out_dir, batch_id)
     judged.unpersist()
     parsed.unpersist()
 
 
 def apply_requests_stream(spark: SparkSession, source: str, masters: Masters, out_dir: str,
                           cfg: RunConfig = RunConfig(), available_now: bool = True,
-                          file_glob: str | None = None):
-    """Start applying form entries from Parquet files in the folder ``source``."""
-    stream = _request_stream(spark, source, file_glob)
+                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                          compact_every: int = COMPACT_EVERY):
+    """Start applying form entries from Parquet files in the folder ``source``. A micro-batch
+    takes at most ``max_files_per_trigger`` new files, which bounds its per-patient windows."""
+    stream = _request_stream(spark, source, file_glob, max_files_per_trigger)
     writer = (
         stream.writeStream
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "apply_requests"))
-        .foreachBatch(lambda df, batch_id: apply_request_batch(spark, df, batch_id, masters, out_dir, cfg))
+        .foreachBatch(lambda df, batch_id: apply_request_batch(spark, df, batch_id, masters, out_dir, cfg,
+                                                               compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -140,3 +140,31 @@ def test_line_stream_restarts_without_loss_or_repeat(spark):
     expected = jobs.stream_upload_lines(spark, tables)
     assert got.count() == expected.count() == lines.filter("line_no > 1").count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_form_entry_stream_compacts_state_and_stays_exact(spark):
+    from patchwell.sources.tables import read_masters
+    from patchwell.streaming.manual_stream import apply_requests_stream, request_statuses
+    from tests.test_brute_force import _sequential_form_entries
+
+    tables = data_dir("odd")
+    requests = spark.read.parquet(f"{tables}/manual_updates.parquet").withColumn(
+        "_t", F.col("received_at").cast("string"))
+    stamps = sorted(r._t for r in requests.select("_t").collect())
+    cuts = [stamps[len(stamps) * k // 5] for k in range(1, 5)]
+    bounds = list(zip([None, *cuts], [*cuts, None]))
+    source, out = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="applied-")
+    for lo, hi in bounds:
+        part = requests
+        if lo is not None:
+            part = part.filter(F.col("_t") >= lo)
+        if hi is not None:
+            part = part.filter(F.col("_t") < hi)
+        part.drop("_t").coalesce(1).write.mode("append").parquet(source)
+    masters = read_masters(spark, tables, with_facilities=False)
+    apply_requests_stream(spark, source, masters, out, max_files_per_trigger=1,
+                          compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(out, "overlay_base", "upto=1"))
+    got = {r.request_id: (r.patient_id, r.phone_status, r.address_status, r.birthdate_status)
+           for r in request_statuses(spark, out).collect()}
+    assert got == _sequential_form_entries("odd")
