@@ -1,9 +1,10 @@
 """Form entries processed as they reach the server.
 
 ``start_requests_per_day`` counts distinct requests per clinic day and site. Late entries count
-in their entry day because the count is keyed by entry day, not arrival; copies of a request
-arrive together (identical rows), so duplicates are dropped within a short watermark on arrival
-time and the dedup state stays bounded.
+in their entry day because the count is keyed by entry day, not arrival; copies of a request are
+identical rows (same arrival time), so duplicates are dropped within a watermark on arrival time
+(a day by default, which also tolerates rows delivered a little out of order) and the dedup
+state stays bounded.
 
 ``apply_requests_stream`` applies entries in arrival order. Each micro-batch is judged with
 per-patient windows in (received_at, request_id) order against the state left by all earlier
@@ -55,7 +56,7 @@ OVERLAY_SCHEMA = T.StructType([
 
 # ---------------------------------------------------------------- requests per day
 
-def requests_per_day(requests: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
+def requests_per_day(requests: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
     """Distinct requests per entry day and site, as a streaming (or batch) aggregation."""
     # Watermarks need a zoned timestamp; the cast only measures lateness, never reported.
     return (
