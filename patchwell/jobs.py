@@ -169,6 +169,16 @@ def activity_by_day_range(spark: SparkSession, tables_dir: str, start: str | Non
     return activity_by_day(rows, start, end)
 
 
+def correction_outcomes_by_uploader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes of every file's run (each alone, at its upload time) per uploading user and field."""
+    from patchwell.operators.reports import outcomes_by_uploader
+
+    masters = read_masters(spark, tables_dir, with_facilities=False)
+    files = _files(spark, tables_dir)
+    rows = file_plans.report_rows_each_file(_lines(spark, tables_dir), files, masters, CFG)
+    return outcomes_by_uploader(rows, files)
+
+
 # ------------------------------------------------------------------ one file's run
 
 def _apply_first_file(spark: SparkSession, tables_dir: str, name: str, **options):

@@ -187,3 +187,20 @@ SELECT file_id, line_no, art_id,
        ELSE 'unknown' END AS reason
 FROM classified c WHERE patient_id IS NULL
 """
+
+CORRECTION_OUTCOMES_BY_UPLOADER_SQL = CLASSIFIED_AT_UPLOAD_DAY + """
+, rows AS (
+  SELECT file_id, 'Phone' AS update_type, phone_status AS status FROM classified
+  WHERE new_phone IS NOT NULL AND trim(new_phone, ' ') <> ''
+  UNION ALL SELECT file_id, 'Address', address_status FROM classified
+  WHERE new_address IS NOT NULL AND trim(new_address, ' ') <> ''
+  UNION ALL SELECT file_id, 'Birthdate', birthdate_status FROM classified
+  WHERE new_birthdate IS NOT NULL)
+SELECT uf.uploaded_by, r.update_type, CAST(count(*) AS BIGINT) AS supplied,
+       CAST(count(*) FILTER (WHERE r.status = 'ready for update') AS BIGINT) AS successful,
+       CAST(count(*) FILTER (WHERE starts_with(r.status, 'skipped')) AS BIGINT) AS skipped,
+       CAST(count(*) FILTER (WHERE starts_with(r.status, 'failed')) AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE r.status = 'pending') AS BIGINT) AS pending
+FROM rows r JOIN upload_files uf USING (file_id)
+GROUP BY uf.uploaded_by, r.update_type
+"""

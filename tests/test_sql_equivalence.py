@@ -28,6 +28,7 @@ COMPOSED = {
     "batch_repeated_patients": classify_sql.BATCH_REPEATED_PATIENTS_SQL,
     "conflicting_batch_updates": classify_sql.CONFLICTING_BATCH_UPDATES_SQL,
     "unresolved_art_ids": classify_sql.UNRESOLVED_ART_IDS_SQL,
+    "correction_outcomes_by_uploader": classify_sql.CORRECTION_OUTCOMES_BY_UPLOADER_SQL,
 }
 STATEMENTS = {**{n: sql_files.statement(n) for n in sql_files.names()}, **COMPOSED}
 
