@@ -95,3 +95,25 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a new snapshot of a master table and read it back, cutting the lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def archive_report(report: DataFrame, archive: str) -> None:
+    """Append a run's detail report to an archive partitioned by processing day.
+
+    Reading a date range from the archive then skips the folders of other days. Appending the
+    same run twice would count it twice, so callers archive each run once.
+    """
+    report.withColumn("report_day", F.to_date("date_processed")).write.mode("append") \
+        .partitionBy("report_day").parquet(archive)
+
+
+def read_report_archive(spark: SparkSession, archive: str, start: str | None = None,
+                        end: str | None = None) -> DataFrame:
+    """Archived report rows within inclusive bounds on ``date_processed`` (a date-only bound
+    means midnight). The day partitions outside the bounds are not read."""
+    rows = spark.read.parquet(archive)
+    if start is not None:
+        rows = rows.filter(F.col("report_day") >= F.to_date(F.lit(start).cast("timestamp_ntz")))
+    if end is not None:
+        rows = rows.filter(F.col("report_day") <= F.to_date(F.lit(end).cast("timestamp_ntz")))
+    return rows.drop("report_day")
