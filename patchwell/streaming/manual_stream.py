@@ -105,18 +105,16 @@ COMPACT_EVERY = 50
 
 
 def _compacted_upto(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
-    """The last batch folded into the newest compacted state before ``batch_id``, if any."""
-    path = os.path.join(out_dir, "overlay_base")
-    if not path_exists(spark, path):
+    """The last batch folded into the newest compacted state before ``batch_id``, if any.
+
+    Compactions are recorded in a small log after their state is written, so a compaction cut
+    short by a stop is never read.
+    """
+    log = os.path.join(out_dir, "overlay_compactions")
+    if not path_exists(spark, log):
         return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(hpath)
-            if st.getPath().getName().startswith("upto=")
-            and path_exists(spark, os.path.join(st.getPath().toString(), "_SUCCESS"))]
-    earlier = [k for k in done if k < batch_id]
-    return max(earlier) if earlier else None
+    row = spark.read.parquet(log).filter(F.col("upto") < batch_id).agg(F.max("upto").alias("upto")).first()
+    return None if row["upto"] is None else int(row["upto"])
 
 
 def _read_overlay_layers(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
@@ -139,6 +137,8 @@ def _compact(spark: SparkSession, out_dir: str, batch_id: int) -> None:
     """Fold all state through ``batch_id`` into one table, so later batches read few layers."""
     state = current_overlay(_read_overlay_layers(spark, out_dir, batch_id + 1))
     state.write.mode("overwrite").parquet(os.path.join(out_dir, "overlay_base", f"upto={batch_id}"))
+    spark.createDataFrame([(batch_id,)], "upto long").write.mode("append").parquet(
+        os.path.join(out_dir, "overlay_compactions"))
 
 
 def current_overlay(layers: DataFrame) -> DataFrame:
