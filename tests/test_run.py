@@ -165,3 +165,13 @@ def test_rerun_changes_almost_nothing(spark, run):
     assert got[2] == (SKIP, SKIP, SKIP)
     assert got[7] == (SKIP, SKIP, DONE) and got[8] == (SKIP, SKIP, SKIP)
     assert got[4] == (FID, FID, FID) and got[5][2] == Status.PENDING
+
+
+def test_last_wins_appends_only_the_last_line(spark, run):
+    last = run_batch(_batch(spark), _masters(spark), CFG, duplicates="last_wins")
+    assert sorted(map(tuple, last.staging.collect())) == sorted(map(tuple, run.staging.collect()))
+    p6 = last.masters.attributes.filter("person_id = 6 AND voided = 0").collect()
+    assert [r.value for r in p6] == ["09200000006"]
+    new6 = last.masters.addresses.filter("person_id = 6 AND person_address_id IS NULL").collect()
+    assert [r.address2 for r in new6] == ["B6"]
+    assert last.masters.attributes.count() == _masters(spark).attributes.count() + 2
