@@ -18,6 +18,10 @@ _DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A long-lived session (a stream, a sequence of runs) must not keep every plan it ran.
+    "spark.sql.ui.retainedExecutions": "50",
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "200",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

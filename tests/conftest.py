@@ -26,7 +26,8 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session(
         app="patchwell-tests", master="local[4]", shuffle_partitions=4,
-        conf={"spark.patchwell.workDir": tempfile.mkdtemp(prefix="patchwell-tests-")},
+        conf={"spark.patchwell.workDir": tempfile.mkdtemp(prefix="patchwell-tests-"),
+              "spark.driver.memory": "4g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="patchwell-ckpt-"))
