@@ -121,9 +121,16 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def ranges(rows: pa.Table) -> pa.RecordBatch:
         known = rows.filter(rows.column("words").is_null())
         doc, begin, count = (known.column(c).to_numpy() for c in ("id", "begin", "count"))
-        rows = rows.filter(rows.column("words").is_valid())
+        rows = rows.filter(rows.column("words").is_valid()).sort_by([("id", "ascending"), ("begin", "ascending")])
         if rows.num_rows:
-            d, p = repeated_windows(*(rows.column(c).to_numpy() for c in ("id", "begin", "count")), rows.column("words").to_pylist())
+            ids, begins, counts = (rows.column(c).to_numpy() for c in ("id", "begin", "count"))
+            pieces = rows.column("words").to_pylist()
+            first: dict[bytes, int] = {}
+            origin = np.array([first.setdefault(piece, i) for i, piece in enumerate(pieces)])
+            copy = (ids != ids[origin]) | (begins != begins[origin])
+            doc, begin, count = (np.concatenate([a, b[copy]]) for a, b in ((doc, ids), (begin, begins), (count, counts)))
+            own = np.fromiter(first.values(), dtype=np.int64)
+            d, p = repeated_windows(ids[own], begins[own], counts[own], [pieces[i] for i in own])
             order = np.lexsort((p, d))
             d, p = d[order], p[order]
             head = np.flatnonzero(np.concatenate([[True], (np.diff(d) != 0) | (np.diff(p) > 1)])[:len(d)])
