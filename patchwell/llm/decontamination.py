@@ -26,41 +26,36 @@ REPETITIONS = 24
 SAMPLED_STEPS = 3
 #: Items that one pass over the documents looks for.
 ITEMS_PER_PASS = 5_000
-PASS_WORDS = 1 << 18
+PASS_WORDS = 1 << 20
+BLOCK = 1 << 14
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Words to insert, delete or replace to turn one into the other."""
-    place = np.arange(len(b) + 1)
-    row = place.copy()
-    for i, word in enumerate(a, 1):
-        best = np.concatenate([[i], np.minimum(row[1:] + 1, row[:-1] + (b != word))])
-        row = np.minimum.accumulate(best - place) + place
-    return int(row[-1])
+def edit_distances(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Words to insert, delete or replace to turn each row of one array into that of the other."""
+    place = np.arange(windows.shape[1] + 1)
+    row = np.tile(place, (len(windows), 1))
+    for i in range(items.shape[1]):
+        best = np.full_like(row, i + 1)
+        np.minimum(row[:, 1:] + 1, row[:, :-1] + (windows != items[:, i:i + 1]), out=best[:, 1:])
+        row = np.minimum.accumulate(best - place, axis=1) + place
+    return row[:, -1]
 
 
-def walk(text: np.ndarray, starts: np.ndarray, size: int, steps: np.ndarray, seed: int,
-         wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The words that walks from ``starts`` write at the given steps, folded into one number each.
+def walk(text: np.ndarray, starts: np.ndarray, size: int, sampled: np.ndarray) -> np.ndarray:
+    """What the walks of all repetitions from each start write at their sampled steps, folded into one number.
 
-    Beyond ``size`` words a walk writes nothing. With ``wanted``, the same numbers of items after
-    each given step, walks that agree with no item so far are left; the rest are returned.
+    ``sampled`` marks the steps, one row for each repetition. Beyond ``size`` words a walk writes nothing.
     """
-    live, place = np.arange(len(starts)), np.zeros(len(starts), dtype=np.int64)
-    folded, done = np.zeros((len(steps), len(starts)), dtype=np.uint64), 0
-    state = np.zeros(len(starts), dtype=np.uint64)
-    for step in range(int(steps[-1]) + 1):
-        word = np.where(place < size, text[np.minimum(starts[live] + place, len(text) - 1)], np.uint64(0))
-        if step == steps[done]:
-            state = mixed(state ^ word) + np.uint64(1)
-            folded[done, live] = state
-            if wanted is not None:
-                near = np.isin(state, wanted[done])
-                live, place, state, word = live[near], place[near], state[near], word[near]
-            done += 1
-        coin = mixed(word + np.uint64(seed * 1_000_003 + step // 64)) >> np.uint64(step % 64)
-        place = place + (coin & np.uint64(1)).astype(np.int64)
-    return live, folded
+    place = np.zeros((len(sampled), len(starts)), dtype=np.int64)
+    state = np.zeros(place.shape, dtype=np.uint64)
+    seed = np.arange(len(sampled), dtype=np.uint64)[:, None] * np.uint64(1_000_003)
+    for step in range(int(np.flatnonzero(sampled.any(axis=0))[-1]) + 1):
+        word = np.where(place < size, text[np.minimum(starts + place, len(text) - 1)], np.uint64(0))
+        now = sampled[:, step]
+        state[now] = mixed(state[now] ^ word[now]) + np.uint64(1)
+        coin = mixed(word + seed + np.uint64(step // 64)) >> np.uint64(step % 64)
+        place += (coin & np.uint64(1)).astype(np.int64)
+    return state
 
 
 class ItemSearch:
@@ -72,19 +67,36 @@ class ItemSearch:
             self.by_size.setdefault(len(item[1]), []).append(item)
         self.tables = []
         for size, group in sorted(self.by_size.items()):
-            text, rng = np.concatenate([w for _, w in group]), np.random.default_rng(size)
-            starts, samples = np.arange(len(group)) * size, []
-            for seed in range(REPETITIONS):
-                steps = np.sort(rng.choice(2 * size, SAMPLED_STEPS, replace=False))
-                samples.append((seed, steps, walk(text, starts, size, steps, seed)[1]))
-            self.tables.append((size, group, samples))
+            rng, sampled = np.random.default_rng(size), np.zeros((REPETITIONS, 2 * size), dtype=bool)
+            for row in sampled:
+                row[rng.choice(2 * size, SAMPLED_STEPS, replace=False)] = True
+            wanted = walk(np.concatenate([w for _, w in group]), np.arange(len(group)) * size, size, sampled)
+            self.tables.append((size, group, sampled, wanted))
         self.vocabulary = np.unique(np.concatenate([w for _, w in items]))
         self.sizes = np.zeros((len(self.tables), len(self.vocabulary) + 1), dtype=bool)
-        for i, (_, group, _) in enumerate(self.tables):
+        for i, (_, group, _, _) in enumerate(self.tables):
             self.sizes[i, np.searchsorted(self.vocabulary, np.concatenate([w for _, w in group]))] = True
         self.maybe = np.zeros(1 << 16, dtype=bool)
         self.maybe[self.vocabulary & np.uint64(0xFFFF)] = True
 
+    def _within_reach(self, number: np.ndarray, starts: np.ndarray, size: int,
+                      group: list[tuple[int, np.ndarray]], edits: int) -> np.ndarray:
+        """Starts of windows that hold enough words of one item; no others can be within its edits."""
+        own = np.zeros((len(group), len(self.vocabulary) + 1), dtype=np.int32)
+        for row, (_, hashes) in zip(own, group):
+            np.add.at(row, np.searchsorted(self.vocabulary, hashes), 1)
+        kept, place = [starts[:0]], np.arange(size)
+        for i in range(0, len(starts), BLOCK):
+            part = starts[i:i + BLOCK]
+            window = np.sort(number[part[:, None] + place], axis=1)
+            new = np.diff(window, axis=1, prepend=-1) != 0
+            again = place - np.maximum.accumulate(np.where(new, place, 0), axis=1)
+            near = np.zeros(len(part), dtype=bool)
+            for row in own:
+                near |= (row[window] > again).sum(axis=1) >= size - edits
+            kept.append(part[near])
+        return np.concatenate(kept)
+
     def find(self, text: np.ndarray) -> list[tuple[int, int, int, int]]:
         """``(start, size, item_id, edits)`` of all matching windows that the walks meet."""
         number = np.full(len(text), len(self.vocabulary))
@@ -92,25 +104,23 @@ class ItemSearch:
         at = np.minimum(np.searchsorted(self.vocabulary, text[maybe]), len(self.vocabulary) - 1)
         number[maybe] = np.where(self.vocabulary[at] == text[maybe], at, len(self.vocabulary))
         out = []
-        for known, (size, group, samples) in zip(self.sizes, self.tables):
+        for known, (size, group, sampled, wanted) in zip(self.sizes, self.tables):
             edits = int(size * MOST_EDITS)
             if len(text) < size:
                 continue
-            # A window that lacks too many of the words of all items of its size is out of reach.
             held = np.zeros(len(text) + 1, dtype=np.int32)
             np.cumsum(known[number], out=held[1:])
             starts = np.flatnonzero(held[size:] - held[:-size] >= size - edits)
-            if not len(starts):
-                continue
-            pairs = set()
-            for seed, steps, wanted in samples:
-                live, folded = walk(text, starts, size, steps, seed, wanted)
-                for w, value in zip(live.tolist(), folded[-1, live]):
-                    pairs.update((w, i) for i in np.flatnonzero(wanted[-1] == value).tolist())
-            for w, i in sorted(pairs):
-                distance = edit_distance(group[i][1], text[starts[w]:starts[w] + size])
-                if distance <= edits:
-                    out.append((int(starts[w]), size, group[i][0], distance))
+            starts = self._within_reach(number, starts, size, group, edits)
+            hashes = np.stack([w for _, w in group])
+            for i in range(0, len(starts), BLOCK):
+                part = starts[i:i + BLOCK]
+                states = walk(text, part, size, sampled)
+                for which, item in enumerate(hashes):
+                    at = part[(states == wanted[:, which:which + 1]).any(axis=0)]
+                    if len(at):
+                        distance = edit_distances(np.tile(item, (len(at), 1)), text[at[:, None] + np.arange(size)])
+                        out += [(int(at[k]), size, group[which][0], int(distance[k])) for k in np.flatnonzero(distance <= edits)]
         return out
 
 
