@@ -19,6 +19,8 @@ FEATURES = 1 << 16
 #: Texts that the linear model is fitted to, at most; they are chosen by a hash of the text.
 TRAINING_ROWS = 20_000
 VOTERS = ("marks", "letters", "repeats", "variety", "lengths", "shouting", "prose")
+#: How often each rule is taken to be right beforehand: a fault is a surer sign than the look of prose.
+PRIOR_ACCURACY = np.array([0.95] * 6 + [0.8])
 
 
 def _fault(found: Column) -> Column:
@@ -51,15 +53,15 @@ def weigh_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.n
 
     A rule's accuracy is the share of its votes that fit the texts' likelihoods, which in turn come
     from the accuracies; the two are estimated in turn. Good and bad are equally likely before the
-    votes are seen. Each estimate is averaged with a prior accuracy of 0.9, as votes that nothing
+    votes are seen. Each estimate is averaged with the prior one, as votes that nothing
     contradicts say nothing about a rule.
     """
-    cast, accuracy = (votes != 2) * counts[:, None], np.full(votes.shape[1], 0.9)
+    cast, accuracy = (votes != 2) * counts[:, None], PRIOR_ACCURACY
     for _ in range(rounds):
         trust = np.log(accuracy / (1 - accuracy))
         good = 1 / (1 + np.exp(-((votes == 1) @ trust - (votes == 0) @ trust)))
         right = np.where(votes == 1, good[:, None], 1 - good[:, None])
-        accuracy = ((cast * right).sum(axis=0) + 0.9 * cast.sum(axis=0) + 0.9) / (2 * cast.sum(axis=0) + 1)
+        accuracy = ((cast * right).sum(axis=0) + PRIOR_ACCURACY * (cast.sum(axis=0) + 1)) / (2 * cast.sum(axis=0) + 1)
     return good
 
 
