@@ -58,7 +58,7 @@ def draw_shards(quota: np.ndarray, shard_blocks: int, seed: int) -> np.ndarray:
             counts, need = counts + more, need - int(more.sum())
         shards.append(counts)
         left = left - counts
-    return np.array(shards, dtype=np.int64).reshape(-1, len(quota))
+    return np.array(shards, dtype=np.int64).reshape(len(shards), len(quota))
 
 
 def permuted(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarray:

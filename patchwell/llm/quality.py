@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 16
-#: Texts that the linear model is fitted to, at most; they are chosen by a hash of the text.
+#: Texts that the linear model is fitted to, about, at most; they are chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 VOTERS = ("marks", "letters", "repeats", "variety", "lengths", "shouting", "prose")
 #: How often each rule is taken to be right beforehand: a fault is a surer sign than the look of prose.
@@ -72,15 +72,18 @@ def with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", F.concat(ends, again))
 
 
-def train(rows: DataFrame) -> PipelineModel:
-    """Fit the linear model to the votes on texts of ``rows`` (see ``with_votes``)."""
-    patterns = rows.groupBy("votes").count().orderBy("votes").collect()
+def train(rows: DataFrame) -> PipelineModel | None:
+    """Fit the linear model to the votes on ``rows`` (see ``with_votes``); None if no row has words."""
+    patterns = rows.where(F.size("words") > 0).groupBy("votes").count().orderBy("votes").collect()
+    if not patterns:
+        return None
     votes = np.array([r["votes"] for r in patterns], dtype=np.int64).reshape(-1, len(VOTERS))
     good = weigh_votes(votes, np.array([r["count"] for r in patterns], dtype=float))
     table = rows.sparkSession.createDataFrame(
         [(r["votes"], float(g)) for r, g in zip(patterns, good)], "votes array<int>, good double")
-    sample = rows.select("text", "words", "votes").where(F.size("words") > 0) \
-        .orderBy(F.xxhash64("text")).limit(TRAINING_ROWS).join(F.broadcast(table), "votes")
+    every = -(-sum(r["count"] for r in patterns) // TRAINING_ROWS)
+    sample = rows.where((F.size("words") > 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)) \
+        .select("words", "votes").join(F.broadcast(table), "votes")
     sides = F.explode(F.array(*[F.struct(F.lit(float(k)).alias("label"), w.alias("weight"))
                                 for k, w in ((0, 1 - F.col("good")), (1, F.col("good")))]))
     labelled = with_features(sample).select("terms", sides.alias("side")).select("terms", "side.*").where("weight > 0.001")
@@ -93,8 +96,11 @@ def train(rows: DataFrame) -> PipelineModel:
 def score_quality(docs: DataFrame) -> DataFrame:
     """``doc_id, score, keep`` for each row; texts without words score 0, null texts count as empty."""
     rows = with_votes(docs.select("doc_id", "text"))
+    model = train(rows)
+    if model is None:
+        return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(False).alias("keep"))
     score = F.when(F.size("words") > 0, vector_to_array("probability")[1]).otherwise(0.0)
-    return train(rows).transform(with_features(rows.select("doc_id", "words"))) \
+    return model.transform(with_features(rows.select("doc_id", "words"))) \
         .select("doc_id", score.alias("score")).withColumn("keep", F.col("score") >= 0.5)
 
 

@@ -23,11 +23,11 @@ ENTRY = np.dtype([("hash", "<u4"), ("position", "<u4")])
 
 def gram_hashes(points: np.ndarray) -> np.ndarray:
     """32-bit hashes of all runs of ``GRAM`` (a power of two) code points, by doubling."""
-    hashes, width, factor = points.astype(np.uint64) + np.uint64(1), 1, np.uint64(0x9E3779B97F4A7C15)
+    hashes, width, factor = points.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
     while width < GRAM:
-        hashes = hashes[:-width] * factor + hashes[width:]
+        hashes = hashes[:-width] * np.uint64(factor) + hashes[width:]
         hashes = hashes ^ (hashes >> np.uint64(31))
-        factor, width = factor * factor + np.uint64(2), width * 2
+        factor, width = (factor * factor + 2) % 2**64, width * 2
     return (hashes * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(32)
 
 
