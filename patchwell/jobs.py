@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchwell.config import RunConfig, Status
+from patchwell.functions.text import trim_spaces
 from patchwell.operators import classify as classify_ops
 from patchwell.operators import history, linkage, profiles, resolve, sketches, uploads, versioning
-from patchwell.operators.reports import activity_by_day, sorted_report, summary_by_field
+from patchwell.operators.reports import activity_by_day, complete_summaries, sorted_report, summary_by_field
 from patchwell.plans import files as file_plans
 from patchwell.plans.run import apply_upload_file as run_upload_file
 from patchwell.session import new_run_dir
@@ -154,11 +155,19 @@ def unchanged_share_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         "unchanged_share", F.when(F.col("supplied") > 0, F.col("unchanged") / F.col("supplied")))
 
 
+def accepted_phones_not_all_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones that a run accepts although they hold something other than digits between outer spaces."""
+    accepted = F.col("phone_status").isin(Status.READY, Status.SKIPPED)
+    return classify_upload_lines(spark, tables_dir).filter(
+        accepted & trim_spaces("new_phone").rlike("[^0-9]")).select(
+        "file_id", "line_no", "patient_id", "new_phone", "phone_status")
+
+
 def summary_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three per-field summary rows for every file, each judged alone at its upload day."""
     masters = read_masters(spark, tables_dir, with_facilities=False)
     staged = file_plans.classify_each_file(_lines(spark, tables_dir), _files(spark, tables_dir), masters, CFG)
-    return summary_by_field(staged, ["file_id"])
+    return complete_summaries(summary_by_field(staged, ["file_id"]), _lines(spark, tables_dir).select("file_id"))
 
 
 def activity_by_day_range(spark: SparkSession, tables_dir: str, start: str | None = None,
@@ -542,12 +551,12 @@ def stream_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def manual_updates_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming count of distinct form requests per entry day and site."""
-    from patchwell.streaming.manual_stream import start_requests_per_day
+    from patchwell.streaming.manual_stream import requests_per_day, start_requests_per_day
 
     query, table = start_requests_per_day(spark, tables_dir, new_run_dir(spark, "manual_updates_per_day"),
                                           file_glob="manual_updates.parquet")
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return requests_per_day(spark, table)
 
 
 def stream_manual_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

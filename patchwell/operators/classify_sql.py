@@ -126,14 +126,20 @@ per_field AS (
   SELECT file_id, 'Phone Updates' AS update_category, new_phone IS NOT NULL AS supplied, phone_status AS status
   FROM finalized
   UNION ALL SELECT file_id, 'Address Updates', new_address IS NOT NULL, address_status FROM finalized
-  UNION ALL SELECT file_id, 'Birthdate Updates', new_birthdate IS NOT NULL, birthdate_status FROM finalized)
+  UNION ALL SELECT file_id, 'Birthdate Updates', new_birthdate IS NOT NULL, birthdate_status FROM finalized),
+summaries AS (
 SELECT file_id, update_category,
   CAST(count(*) FILTER (WHERE supplied) AS BIGINT) AS total_attempts,
   CAST(sum(CASE WHEN status = 'updated successfully' THEN 1 ELSE 0 END) FILTER (WHERE supplied) AS BIGINT) AS successful_updates,
   CAST(sum(CASE WHEN starts_with(status, 'skipped') THEN 1 ELSE 0 END) FILTER (WHERE supplied) AS BIGINT) AS skipped_updates,
   CAST(sum(CASE WHEN starts_with(status, 'failed') THEN 1 ELSE 0 END) FILTER (WHERE supplied) AS BIGINT) AS failed_updates,
   CAST(sum(CASE WHEN status = 'no update needed' THEN 1 ELSE 0 END) FILTER (WHERE supplied) AS BIGINT) AS no_update_needed
-FROM per_field GROUP BY file_id, update_category
+FROM per_field GROUP BY file_id, update_category)
+SELECT file_id, update_category, coalesce(total_attempts, 0) AS total_attempts, successful_updates,
+  skipped_updates, failed_updates, no_update_needed
+FROM (SELECT DISTINCT file_id FROM upload_lines)
+CROSS JOIN (VALUES ('Phone Updates'), ('Address Updates'), ('Birthdate Updates')) AS c(update_category)
+LEFT JOIN summaries USING (file_id, update_category)
 """
 
 ACTIVITY_BY_DAY_RANGE_SQL = CLASSIFIED_AT_UPLOAD_DAY + """

@@ -119,20 +119,29 @@ def possible_duplicate_persons(persons: DataFrame, attributes: DataFrame, addres
     """Scored candidate pairs of persons that may be one patient.
 
     Blocking values are active phones, treatment-number keys and active preferred address keys.
-    Within each value the persons are paired with the value's first person only, so a value
-    held by n persons yields n - 1 pairs, not n(n - 1)/2. Each pair's evidence is the set of
-    value kinds it shares plus an equal birthdate; the score is the sum of their weights.
+    Within each value, and within each value and birthdate, the persons are paired with the first
+    one only, so n holders yield at most 2(n - 1) pairs, not n(n - 1)/2. Each pair's evidence is
+    every kind of value that both persons hold plus an equal birthdate; the score is the sum of
+    their weights.
     """
     addr = addresses.filter((F.col("voided") == 0) & (F.col("preferred") == 1)).select(
         "person_id", F.lit("address").alias("kind"),
         address_match_key(address_text()).alias("value")).filter(F.col("value") != "")
     values = _contact_values(attributes, identifiers, cfg).unionByName(addr).distinct()
-    anchors = values.groupBy("kind", "value").agg(
+    born = persons.select("person_id", "birthdate")
+    # A value together with a birthdate lets two later holders of a shared value meet as well.
+    with_birth = values.join(born, "person_id").filter(F.col("birthdate").isNotNull()).select(
+        "person_id", F.concat("kind", F.lit("+birthdate")).alias("kind"),
+        F.concat_ws("|", "birthdate", "value").alias("value"))
+    keys = values.unionByName(with_birth)
+    anchors = keys.groupBy("kind", "value").agg(
         F.min("person_id").alias("anchor_id"), F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    pairs = values.join(anchors, ["kind", "value"]).filter(F.col("person_id") != F.col("anchor_id"))
-    evidence = pairs.groupBy("anchor_id", "person_id").agg(
+    pairs = keys.join(anchors, ["kind", "value"]).filter(F.col("person_id") != F.col("anchor_id")) \
+        .select("anchor_id", "person_id").distinct()
+    shared = pairs.join(values, "person_id").join(
+        values.withColumnRenamed("person_id", "anchor_id"), ["anchor_id", "kind", "value"])
+    evidence = shared.groupBy("anchor_id", "person_id").agg(
         *[F.max((F.col("kind") == k).cast("int")).alias(k) for k in ("treatment_number", "phone", "address")])
-    born = persons.select("person_id", "birthdate")
     scored = (
         evidence.join(born, "person_id", "left")
         .join(born.select(F.col("person_id").alias("anchor_id"), F.col("birthdate").alias("_anchor_bd")),

@@ -143,19 +143,18 @@ def apply_uploads_in_order(spark: SparkSession, upload_lines: DataFrame, files:
     """Run every file in (uploaded_at, file_id) order with T = its upload time.
 
     ``root`` holds one folder per run, the compacted bases and the completion log; calling again
-    with the same root resumes. Returns the staging rows of all runs; ``final_masters`` gives the
+    with the same root runs the files not yet completed; one that was uploaded before completed
+    ones but appeared after them runs next. Returns the staging rows of all runs; ``final_masters`` gives the
     masters after the last run.
     """
     order = [(r["file_id"], r["uploaded_at"]) for r in
              files.select("file_id", "uploaded_at").orderBy("uploaded_at", "file_id").collect()]
-    done = {r["seq"]: r for r in _completed(spark, root)}
-    base_dir, layers = None, []
-    for seq, (file_id, uploaded_at) in enumerate(order):
-        if seq in done:
-            base_dir = done[seq]["base_dir"]
-            layers = [] if base_dir and base_dir.endswith(f"base-{seq:06d}") else layers
-            layers.append(done[seq]["run_dir"])
-            continue
+    completed = _completed(spark, root)
+    done = {r["file_id"] for r in completed}
+    base_dir = completed[-1]["base_dir"] if completed else None
+    layers = [r["run_dir"] for r in completed if r["base_dir"] == base_dir]
+    first = completed[-1]["seq"] + 1 if completed else 0
+    for seq, (file_id, uploaded_at) in enumerate((f for f in order if f[0] not in done), first):
         base = _base_from(spark, masters, base_dir)
         if layers and len(layers) >= compact_every:
             base_dir = os.path.join(root, f"base-{seq:06d}")
@@ -169,7 +168,7 @@ def apply_uploads_in_order(spark: SparkSession, upload_lines: DataFrame, files:
         layers.append(run_dir)
     runs = [r["run_dir"] for r in _completed(spark, root)]
     if not runs:
-        return spark.createDataFrame([], "file_id long, line_no int")
+        return spark.createDataFrame([], sinks.STAGING_SCHEMA)
     return spark.read.parquet(*[os.path.join(path, "staging") for path in runs])
 
 

@@ -56,16 +56,31 @@ OVERLAY_SCHEMA = T.StructType([
 
 # ---------------------------------------------------------------- requests per day
 
-def requests_per_day(requests: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
-    """Distinct requests per entry day and site, as a streaming (or batch) aggregation."""
-    # Watermarks need a zoned timestamp; the cast only measures lateness, never reported.
-    return (
-        requests.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", dedup_delay)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .groupBy(F.to_date("entered_at").alias("day"), "location_id")
+COUNTED_SCHEMA = "request_id long, day date, location_id int, batch long, received_day date"
+
+
+def requests_per_day(spark: SparkSession, table: str) -> DataFrame:
+    """Distinct requests per entry day and site, from the requests stored so far."""
+    return spark.read.schema(COUNTED_SCHEMA).parquet(table).groupBy("day", "location_id") \
         .agg(F.count(F.lit(1)).alias("requests"))
-    )
+
+
+def store_new_requests(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Store the requests of a micro-batch that no earlier one stored.
+
+    Repeats of a request carry the same time of receipt, so only the days received in this batch
+    are searched for them, however late they come. A batch that is run again replaces its own rows.
+    """
+    spark = batch.sparkSession
+    received = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
+    new = batch.select("request_id", F.to_date("entered_at").alias("day"), "location_id",
+                       received.alias("received_day")).dropDuplicates(["request_id"])
+    if path_exists(spark, table):
+        days = [r[0] for r in new.select("received_day").distinct().collect()]
+        stored = spark.read.schema(COUNTED_SCHEMA).parquet(table).filter(
+            (F.col("batch") < batch_id) & F.col("received_day").isin(days))
+        new = new.join(stored.select("received_day", "request_id"), ["received_day", "request_id"], "left_anti")
+    new.write.mode("overwrite").partitionBy("received_day").parquet(os.path.join(table, f"batch={batch_id}"))
 
 
 def _request_stream(spark: SparkSession, source: str, file_glob: str | None,
@@ -80,17 +95,13 @@ def _request_stream(spark: SparkSession, source: str, file_glob: str | None,
 
 def start_requests_per_day(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
                            file_glob: str | None = None):
-    """Maintain the per-day counts in a Parquet table rewritten from the aggregation state."""
+    """Store every request once, for ``requests_per_day``; a restart goes on where the last run stopped."""
     stream = _request_stream(spark, source, file_glob)
-    table = os.path.join(out_dir, "requests_per_day")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
+    table = os.path.join(out_dir, "counted_requests")
     writer = (
-        requests_per_day(stream).writeStream.outputMode("complete")
+        stream.writeStream
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "requests_per_day"))
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, batch_id: store_new_requests(batch, batch_id, table))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), table
