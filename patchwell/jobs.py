@@ -158,7 +158,8 @@ def unchanged_share_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accepted_phones_not_all_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones that a run accepts although they hold something other than digits between outer spaces."""
     accepted = F.col("phone_status").isin(Status.READY, Status.SKIPPED)
-    return classify_upload_lines(spark, tables_dir).filter(
+    masters = read_masters(spark, tables_dir, with_facilities=False)
+    return classify_ops.classify_batch(load_upload_lines(spark, tables_dir), masters, CFG).filter(
         accepted & trim_spaces("new_phone").rlike("[^0-9]")).select(
         "file_id", "line_no", "patient_id", "new_phone", "phone_status")
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
+from patchwell import jobs
 from patchwell.config import RunConfig
 from patchwell.operators.linkage import possible_duplicate_persons
 from patchwell.operators.reports import complete_summaries, summary_by_field
 from patchwell.plans.sequence import apply_uploads_in_order
 from patchwell.streaming.manual_stream import REQUEST_SCHEMA, requests_per_day, start_requests_per_day
+from tests.conftest import data_dir
 from tests.test_run import ADDR, ATTR, _masters
 
 
@@ -66,3 +69,8 @@ def test_files_without_accepted_lines_get_empty_summaries(spark):
     got = complete_summaries(summary_by_field(staging, ["file_id"]), files).collect()
     assert len(got) == 6
     assert {tuple(r)[2:] for r in got if r["file_id"] == 2} == {(0, None, None, None, None)}
+
+
+def test_accepted_phones_hold_something_other_than_digits(spark):
+    got = jobs.accepted_phones_not_all_digits(spark, data_dir("sf0.001")).collect()
+    assert all(not re.fullmatch("[0-9]*", r["new_phone"].strip(" ")) for r in got)
