@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -90,9 +89,3 @@ def stem_features(text: str) -> np.ndarray:
         stem = starts[ends - starts > n]
         found.append((sums[stem + n] - sums[stem]) * inverse[stem] + U(n))
     return mixed(np.concatenate(found))
-
-
-def batches_of_texts(batch, key: str, text: str) -> Iterator[tuple[int, bytes]]:
-    """Key and UTF-8 text of each row of an Arrow batch with a binary text column; null texts are empty."""
-    for k, t in zip(batch.column(key).to_pylist(), batch.column(text)):
-        yield k, t.as_py() or b""

@@ -9,7 +9,6 @@ all documents. Restored texts are then scored by telling words and word stems, l
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -136,11 +135,6 @@ class Restorer:
         return "".join(out) + text[done:]
 
 
-def held_out(doc_id: int) -> bool:
-    """Whether a document is kept from training, to measure the scores on."""
-    return zlib.crc32(str(doc_id).encode()) % 5 == 0
-
-
 def learn(docs: DataFrame, labels: DataFrame, restorer: Restorer) -> dict[int, float]:
     """How surely a text with a word or stem is toxic, for the telling ones.
 
