@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 from patchwell.config import RunConfig, Status
 from patchwell.functions.text import trim_spaces
 from patchwell.operators import classify as classify_ops
-from patchwell.operators import history, linkage, profiles, resolve, sketches, uploads, versioning
-from patchwell.operators.reports import activity_by_day, complete_summaries, sorted_report, summary_by_field
+from patchwell.operators import history, linkage, profiles, resolve, sites, sketches, uploads, versioning
+from patchwell.operators.joins import fits, lookup_join
+from patchwell.operators.reports import (
+    activity_by_day,
+    complete_summaries,
+    filter_report_period,
+    sorted_report,
+    summary_by_field,
+)
 from patchwell.plans import files as file_plans
 from patchwell.plans.run import apply_upload_file as run_upload_file
 from patchwell.session import new_run_dir
 from patchwell.sources import upload_lines as loader
-from patchwell.sources.sinks import QUARANTINE_SCHEMA, add_missing_columns, replace_table
+from patchwell.sources.sinks import QUARANTINE_SCHEMA, add_missing_columns, replace_table, write_correction_files
 from patchwell.sources.tables import read_masters, read_table
 
 CFG = RunConfig()
@@ -132,7 +139,7 @@ def failure_rate_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
              F.coalesce(F.sum("failed"), F.lit(0)).cast("long").alias("failed"))
     )
     names = read_table(spark, tables_dir, "facility").select("location_id", "name")
-    return per_location.join(F.broadcast(names), "location_id", "left").select(
+    return lookup_join(per_location, names, "location_id", "left", fits(names, CFG.broadcast_max_rows)).select(
         "location_id", "name", "supplied", "failed",
         F.when(F.col("supplied") > 0, F.col("failed") / F.col("supplied")).alias("failure_rate"),
     )
@@ -175,8 +182,11 @@ def activity_by_day_range(spark: SparkSession, tables_dir: str, start: str | Non
                           end: str | None = None) -> DataFrame:
     """Outcome counts per processing day and field over the reports of every file's run."""
     masters = read_masters(spark, tables_dir, with_facilities=False)
-    rows = file_plans.report_rows_each_file(_lines(spark, tables_dir), _files(spark, tables_dir), masters, CFG)
-    return activity_by_day(rows, start, end)
+    files, lines = _files(spark, tables_dir), _lines(spark, tables_dir)
+    if start is not None or end is not None:
+        files = filter_report_period(files, start, end, "uploaded_at")
+        lines = lookup_join(lines, files.select("file_id"), "file_id", "left_semi", fits(files, CFG.broadcast_max_rows))
+    return activity_by_day(file_plans.report_rows_each_file(lines, files, masters, CFG))
 
 
 def correction_outcomes_by_uploader(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,6 +453,23 @@ def contact_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      _attributes(spark, tables_dir), _addresses(spark, tables_dir), CFG)
 
 
+def correction_lists_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients whose contact data needs mending; each clinic also gets them as a correction file."""
+    lacking = sites.patients_to_correct(_persons(spark, tables_dir), _identifiers(spark, tables_dir),
+                                        _attributes(spark, tables_dir), _addresses(spark, tables_dir), CFG)
+    out = new_run_dir(spark, "correction_lists_per_site")
+    stored = replace_table(lacking, out + "/patients")
+    write_correction_files(stored, out + "/files")
+    return stored
+
+
+def reachable_patients_by_month(spark: SparkSession, tables_dir: str, first: str = "2016-01",
+                                last: str = "2025-06") -> DataFrame:
+    """Patients per clinic and month, and how many of them had a valid phone at its end."""
+    return sites.reachable_by_month(_persons(spark, tables_dir), _identifiers(spark, tables_dir),
+                                    _attributes(spark, tables_dir), first, last, CFG)
+
+
 def approx_birth_year_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate birth-year quartiles per gender for living records."""
     return sketches.approx_birth_year_quantiles(_persons(spark, tables_dir))
@@ -532,6 +559,28 @@ def apply_manual_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statuses
 
 
+def apply_form_entries_as_literal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all form entries as one batch; old value, new value and outcome of each field they name."""
+    from patchwell.plans.manual import report_manual_updates
+
+    out = new_run_dir(spark, "apply_form_entries_as_literal_rows")
+    report, summary = report_manual_updates(spark, read_table(spark, tables_dir, "manual_updates"),
+                                            read_masters(spark, tables_dir), CFG, out)
+    replace_table(summary, out + "/summary")
+    return report
+
+
+def activity_from_saved_runs(spark: SparkSession, tables_dir: str, start: str | None = "2025-01-01",
+                             end: str | None = "2025-04-30") -> DataFrame:
+    """Apply every uploaded file in order, then report a date range from the saved reports alone."""
+    from patchwell.plans.sequence import apply_uploads_in_order as run_in_order
+    from patchwell.plans.sequence import saved_reports
+
+    root = new_run_dir(spark, "activity_from_saved_runs")
+    run_in_order(spark, _lines(spark, tables_dir), _files(spark, tables_dir), read_masters(spark, tables_dir), root, CFG)
+    return activity_by_day(saved_reports(spark, root, start, end), start, end)
+
+
 def apply_uploads_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every uploaded file in upload order, each run on the masters left by the one before."""
     from patchwell.plans.sequence import apply_uploads_in_order as run_in_order

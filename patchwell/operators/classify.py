@@ -19,7 +19,6 @@ they were before the run. Lookups are cut down to the batch's keys before joinin
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from patchwell.functions.dates import format_day
 from patchwell.functions.text import address_text, is_blank, text_key, trim_spaces
 from patchwell.operators.joins import fits, left_lookup, restrict_to_keys
 from patchwell.operators.resolve import resolve_art_ids
+from patchwell.session import checkpoint_dir
 from patchwell.sources.tables import Masters
 
 STATUS_COLUMNS = ("phone_status", "address_status", "birthdate_status")
@@ -94,16 +94,14 @@ def birthdate_status(run_date: Column, run_cfg: RunConfig = RunConfig()) -> Colu
 
 
 def classify_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
-                   run_date: Column | None = None, small: bool | None = None,
-                   cached: list | None = None) -> DataFrame:
+                   run_date: Column | None = None, small: bool | None = None) -> DataFrame:
     """Add ``patient_id``, ``candidates``, ``old_birthdate`` and the three statuses to a batch.
 
     ``batch`` holds ``art_id``, ``new_phone``, ``new_address`` and ``new_birthdate`` plus any
     other columns, which pass through. ``run_date`` may be a per-row column (for example the day
     each file was uploaded); it defaults to the date of ``cfg.run_ts``. The batch keeps its row
     count. ``small`` says the batch is within the broadcast limit (counted when not given).
-    The resolved batch is cached while the result is computed; a caller that stores the result
-    passes ``cached`` (a list) to receive that frame and release it afterwards.
+    The resolved batch is checkpointed, as every lookup reads it.
     """
     if small is None:
         small = fits(batch, cfg.broadcast_max_rows)
@@ -111,14 +109,9 @@ def classify_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfi
         run_date = F.lit(cfg.run_date).cast("date")
     base_cols = batch.columns
     # Every lookup below takes its keys from the resolved batch: keep it instead of resolving
-    # once per lookup. If an executor is lost its blocks are rebuilt from the lineage.
-    resolved = (
-        resolve_art_ids(batch, masters.identifiers, cfg, small)
-        .withColumn("_run_date", run_date)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    if cached is not None:
-        cached.append(resolved)
+    # once per lookup. The shared folder outlives lost executors, and Spark cleans it up.
+    checkpoint_dir(batch.sparkSession)
+    resolved = resolve_art_ids(batch, masters.identifiers, cfg, small).withColumn("_run_date", run_date).checkpoint()
 
     known = resolved.filter(F.col("patient_id").isNotNull()).withColumns({
         "_phone_key": text_key("new_phone"),

@@ -1,7 +1,7 @@
 """Join helpers for a batch that is small next to the master tables.
 
 A correction batch is usually tiny next to the masters, but neither side has a fixed size. Every
-broadcast here rests on a proven bound: the batch's row count is checked once against a limit
+broadcast here rests on a proven bound: the batch's rows and text are measured once against a limit
 (``fits``), and every key set and per-key lookup derived from the batch has at most that many
 rows. Above the limit the joins shuffle both sides and adaptive execution splits skewed
 partitions. Masters are first cut down to the batch's keys, so a lookup reads the master once and
@@ -16,9 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Bytes of text per row, on average, that a side of ``max_rows`` rows may hold to be broadcast.
+TEXT_BYTES_PER_ROW = 64
+
+
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting just past the limit."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` is small enough to broadcast: at most ``max_rows`` rows and a like amount of text.
+
+    One distributed aggregate measures both.
+    """
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)).cast("long") for name, kind in df.dtypes if kind == "string"]
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(sum(texts, F.lit(0).cast("long"))), F.lit(0))).first()
+    return rows <= max_rows and size <= max_rows * TEXT_BYTES_PER_ROW
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str,

@@ -6,7 +6,7 @@
           -> detail report, summary by field, activity by day
 
 The classified staging rows are the single source every output depends on, so they are stored
-(or cached when no output folder is given) before anything reads the masters' new versions.
+(or checkpointed when no output folder is given) before anything reads the masters' new versions.
 Masters are never modified; with an output folder the run writes new snapshots and reads them
 back, which also cuts the lineage of everything built on them.
 """
@@ -31,6 +31,7 @@ from patchwell.operators.versioning import (
     version_addresses,
     version_phones,
 )
+from patchwell.session import checkpoint_dir
 from patchwell.sources import sinks
 from patchwell.sources.tables import Masters
 from patchwell.sources.upload_lines import accepted_rows, parse_lines, rejected_rows
@@ -53,16 +54,16 @@ class RunResult:
 
 
 def stage_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
-                run_date: Column | None = None, small: bool | None = None,
-                cached: list | None = None) -> DataFrame:
+                run_date: Column | None = None, small: bool | None = None) -> DataFrame:
     """Classified, finalized staging rows (every 'ready' becomes 'updated successfully')."""
-    classified = classify_batch(batch, masters, cfg, run_date, small, cached)
+    classified = classify_batch(batch, masters, cfg, run_date, small)
     return finalize_statuses(classified).withColumn("date_created", run_ts(cfg))
 
 
 def _store(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     if out_dir is None:
-        return df.persist()
+        checkpoint_dir(df.sparkSession)
+        return df.checkpoint()
     return sinks.write_snapshot(df, os.path.join(out_dir, name))
 
 
@@ -89,14 +90,9 @@ def run_batch(batch: DataFrame, masters: Masters, cfg: RunConfig = RunConfig(),
     ``"last_wins"`` appends only each patient's last one. ``locality`` is passed to
     ``version_addresses``.
     """
-    cached: list = []
-    staged = stage_batch(batch, masters, cfg, cached=cached)
+    staged = stage_batch(batch, masters, cfg)
     staging = staged.select(*[c for c in STAGING_COLUMNS if c in staged.columns])
     staging = _store(staging, out_dir, "staging")
-    if out_dir is not None:
-        # Staging is stored and read back from storage; the working cache is no longer needed.
-        for frame in cached:
-            frame.unpersist()
     # One count of the stored staging rows bounds every per-person change set of the run.
     small = fits(staging, cfg.broadcast_max_rows)
     last_wins = duplicates == "last_wins"

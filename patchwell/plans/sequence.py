@@ -43,6 +43,7 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("run_dir", T.StringType()),
     T.StructField("base_dir", T.StringType()),
+    T.StructField("run_ts", T.StringType()),
 ])
 
 LAYERED = {"person_attribute": "attributes", "person": "persons", "person_address": "addresses"}
@@ -55,8 +56,9 @@ def _completed(spark: SparkSession, root: str) -> list:
     return sorted(spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect(), key=lambda r: r["seq"])
 
 
-def _record(spark: SparkSession, root: str, seq: int, file_id: int, run_dir: str, base_dir: str | None) -> None:
-    spark.createDataFrame([(seq, file_id, run_dir, base_dir)], PROGRESS_SCHEMA).write.mode("append").parquet(
+def _record(spark: SparkSession, root: str, seq: int, file_id: int, run_dir: str, base_dir: str | None,
+            run_ts: str) -> None:
+    spark.createDataFrame([(seq, file_id, run_dir, base_dir, run_ts)], PROGRESS_SCHEMA).write.mode("append").parquet(
         os.path.join(root, "completed"))
 
 
@@ -102,12 +104,9 @@ def run_file_layered(spark: SparkSession, upload_lines: DataFrame, file_id: int,
             sinks.replace_table,
             sinks.add_missing_columns(rejected_rows(parsed), sinks.QUARANTINE_SCHEMA),
             os.path.join(run_dir, "quarantine"))
-        cached: list = []
-        staged = stage_batch(accepted_rows(parsed), current, cfg, cached=cached)
+        staged = stage_batch(accepted_rows(parsed), current, cfg)
         staging = sinks.replace_table(staged.select(*[c for c in STAGING_COLUMNS if c in staged.columns]),
                                       os.path.join(run_dir, "staging"))
-        for frame in cached:
-            frame.unpersist()
         small = fits(staging, cfg.broadcast_max_rows)
         any_done = F.lit(False)
         for c in ("phone_status", "address_status", "birthdate_status"):
@@ -163,8 +162,9 @@ def apply_uploads_in_order(spark: SparkSession, upload_lines: DataFrame, files:
                 getattr(compacted, attr).write.mode("overwrite").parquet(os.path.join(base_dir, table))
             base, layers = _base_from(spark, masters, base_dir), []
         run_dir = os.path.join(root, f"run-{seq:06d}-file-{file_id}")
-        run_file_layered(spark, upload_lines, file_id, base, layers, seq, run_dir, cfg.at(uploaded_at))
-        _record(spark, root, seq, file_id, run_dir, base_dir)
+        at = cfg.at(uploaded_at)
+        run_file_layered(spark, upload_lines, file_id, base, layers, seq, run_dir, at)
+        _record(spark, root, seq, file_id, run_dir, base_dir, at.run_ts)
         layers.append(run_dir)
     runs = [r["run_dir"] for r in _completed(spark, root)]
     if not runs:
@@ -172,6 +172,19 @@ def apply_uploads_in_order(spark: SparkSession, upload_lines: DataFrame, files:
     return spark.read.parquet(*[os.path.join(path, "staging") for path in runs])
 
 
+def saved_reports(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Detail-report rows of the completed runs stored under ``root``, each run's once.
+
+    Only reports of runs made within the inclusive bounds (``yyyy-MM-dd``, meaning midnight, or with
+    a time) are opened; a missing bound is open.
+    """
+    low, high = (b if b is None or len(b) > 10 else f"{b} 00:00:00" for b in (start, end))
+    reports = [os.path.join(r["run_dir"], "report") for r in _completed(spark, root)
+               if (low is None or r["run_ts"] >= low) and (high is None or r["run_ts"] <= high)]
+    return spark.read.schema(sinks.REPORT_SCHEMA).parquet(*reports) if reports \
+        else spark.createDataFrame([], sinks.REPORT_SCHEMA)
+
+
 def final_masters(spark: SparkSession, masters: Masters, root: str) -> Masters:
     """The masters after the last completed run of the sequence stored under ``root``."""
     completed = _completed(spark, root)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patchwell.config import RunConfig
+from patchwell.config import REJECT_INVALID_DATE, RunConfig
+from patchwell.functions.dates import strict_date
 from patchwell.operators.joins import fits, lookup_join
 from patchwell.sources.upload_lines import BATCH_FIELDS
 
@@ -51,28 +52,20 @@ def read_correction_files(spark: SparkSession, path: str, cfg: RunConfig = RunCo
     )
 
 
-INLINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in BATCH_FIELDS])
+INLINE_SCHEMA = T.StructType([T.StructField("line_no", T.IntegerType())]
+                             + [T.StructField(f"_raw_{c}", T.StringType()) for c in BATCH_FIELDS])
 
 
 def load_inline_rows(spark: SparkSession, rows: list[dict], start_line: int = 2) -> DataFrame:
     """Literal correction rows: ``art_id`` plus any subset of the fields; omitted fields are NULL.
 
-    The rows are small by nature (typed in by a person), so they are built on the driver. The
-    birthdate must be ``yyyy-M-d`` text or NULL.
+    The rows are small by nature (typed in by a person), so they are built on the driver. The result
+    is split like parsed lines: ``accepted_rows`` gives the batch, ``rejected_rows`` the rows whose
+    birthdate is neither empty nor ``yyyy-M-d`` text naming a real day.
     """
-    from patchwell.functions.dates import strict_date
-
-    data = [
-        (i + start_line, *[None if r.get(c) is None else str(r.get(c)) for c in BATCH_FIELDS])
-        for i, r in enumerate(rows)
-    ]
-    schema = T.StructType([T.StructField("line_no", T.IntegerType())] + list(INLINE_SCHEMA.fields))
-    df = spark.createDataFrame(data, schema)
-    return df.select(
-        F.lit(0).cast("long").alias("file_id"),
-        "line_no",
-        "art_id",
-        "new_phone",
-        "new_address",
-        strict_date(F.col("new_birthdate")).alias("new_birthdate"),
-    )
+    data = [(i + start_line, *[None if r.get(c) is None else str(r[c]) for c in BATCH_FIELDS])
+            for i, r in enumerate(rows)]
+    text = F.col("_raw_new_birthdate")
+    return spark.createDataFrame(data, INLINE_SCHEMA).select(
+        F.lit(0).cast("long").alias("file_id"), "*",
+        F.when((text != "") & strict_date(text).isNull(), F.lit(REJECT_INVALID_DATE)).alias("reject_reason"))

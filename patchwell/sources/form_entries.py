@@ -20,7 +20,8 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def parse_form_entries(requests: DataFrame) -> DataFrame:
-    """Batch columns plus ``reject_reason``; ``line_no`` is the request id (arrival order)."""
+    """Batch columns plus ``birthdate_text`` as given and ``reject_reason``; ``line_no`` is the
+    request id (arrival order)."""
     text = F.col("new_birthdate")
     none_given = text.isNull() | (text == "")
     parsed_date = strict_date(text)
@@ -36,6 +37,7 @@ def parse_form_entries(requests: DataFrame) -> DataFrame:
         "new_phone",
         "new_address",
         F.col("_birthdate").alias("new_birthdate"),
+        F.col("new_birthdate").alias("birthdate_text"),
         "entered_at",
         "received_at",
         "location_id",

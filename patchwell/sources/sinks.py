@@ -97,23 +97,16 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def archive_report(report: DataFrame, archive: str) -> None:
-    """Append a run's detail report to an archive partitioned by processing day.
+def write_correction_files(rows: DataFrame, path: str) -> None:
+    """Write one correction file per ``location_id`` of ``rows``, in the layout the loader reads.
 
-    Reading a date range from the archive then skips the folders of other days. Appending the
-    same run twice would count it twice, so callers archive each run once.
+    Each file has the header and a line per ``art_id`` with its three values left empty. A site's
+    lines stream through one task, as they make up one file. ``path`` must not exist yet.
     """
-    report.withColumn("report_day", F.to_date("date_processed")).write.mode("append") \
-        .partitionBy("report_day").parquet(archive)
-
-
-def read_report_archive(spark: SparkSession, archive: str, start: str | None = None,
-                        end: str | None = None) -> DataFrame:
-    """Archived report rows within inclusive bounds on ``date_processed`` (a date-only bound
-    means midnight). The day partitions outside the bounds are not read."""
-    rows = spark.read.parquet(archive)
-    if start is not None:
-        rows = rows.filter(F.col("report_day") >= F.to_date(F.lit(start).cast("timestamp_ntz")))
-    if end is not None:
-        rows = rows.filter(F.col("report_day") <= F.to_date(F.lit(end).cast("timestamp_ntz")))
-    return rows.drop("report_day")
+    art_id = F.when(F.col("art_id").rlike('[,"]'), F.concat(F.lit('"'), F.replace("art_id", F.lit('"'), F.lit('""')), F.lit('"'))) \
+        .otherwise(F.col("art_id"))
+    lines = rows.select("location_id", F.concat(art_id, F.lit(",,,")).alias("line"), F.lit(1).alias("place"))
+    heads = rows.select("location_id").distinct().select(
+        "location_id", F.lit("art_id,new_phone,new_address,new_birthdate").alias("line"), F.lit(0).alias("place"))
+    lines.unionByName(heads).repartition("location_id").sortWithinPartitions("location_id", "place", "line") \
+        .select("location_id", "line").write.partitionBy("location_id").text(path)

@@ -76,7 +76,8 @@ def parse_lines(lines: DataFrame, cfg: RunConfig = RunConfig(), key_cols=("file_
     ``reject_reason`` (NULL for an accepted line). Both the accepted rows and the rejects are
     projections of this one frame.
     """
-    fields = split_line(F.col("line"))
+    # Exploding an array of one keeps later filters above the split, so each line is split once.
+    fields = F.explode(F.array(split_line(F.col("line"))))
     parsed = lines.filter(F.col("line_no") > 1).select(*key_cols, fields.alias("_fields"))
     f = [F.col("_fields")[i] for i in range(4)]
     n = F.size("_fields")

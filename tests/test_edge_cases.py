@@ -66,23 +66,3 @@ def test_empty_second_line_hides_the_first(spark):
     assert result.staging.first().address_status == "updated successfully"
     report = result.detail.filter("update_type = 'Address'").first()
     assert report.old_value == "" and report.new_value == "Old Road 1"
-
-
-def test_report_archive_prunes_days_and_counts_like_the_union(spark):
-    from patchwell.operators.reports import activity_by_day
-
-    masters = _masters(spark)
-    archive = os.path.join(tempfile.mkdtemp(prefix="archive-"), "reports")
-    reports = []
-    for day in (10, 12, 14):
-        result = run_batch(_batch(spark), masters, RunConfig(run_ts=f"2025-06-{day} 12:00:00"))
-        sinks.archive_report(result.detail, archive)
-        reports.append(result.detail)
-    union = reports[0].unionByName(reports[1]).unionByName(reports[2])
-    bounded = sinks.read_report_archive(spark, archive, "2025-06-11", "2025-06-14")
-    got = activity_by_day(bounded, "2025-06-11", "2025-06-14")
-    expected = activity_by_day(union, "2025-06-11", "2025-06-14")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    assert {r.update_date for r in got.collect()} == {"2025-06-12"}
-    plan = bounded._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(report_day" in plan

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from patchwell.sources.correction_files import load_inline_rows, read_correction_files
-from patchwell.sources.upload_lines import load_upload_lines, parse_lines, quarantine_upload_rejects
+from patchwell.sources.upload_lines import accepted_rows, load_upload_lines, parse_lines, quarantine_upload_rejects, rejected_rows
 
 HEADER = "art_id,new_phone,new_address,new_birthdate"
 LONG_ADDRESS = "A" * 256
@@ -82,10 +82,15 @@ def test_files_read_from_storage_match_stored_lines(spark):
 
 
 def test_inline_rows_leave_omitted_fields_null(spark):
-    rows = load_inline_rows(spark, [
+    parsed = load_inline_rows(spark, [
         {"art_id": "PX1", "new_phone": "09100000001", "new_address": "Hill", "new_birthdate": "1980-1-2"},
         {"art_id": "PX2", "new_phone": "09100000002"},
         {"art_id": "PX3", "new_birthdate": "1990-05-06"},
-    ]).collect()
+        {"art_id": "PX4", "new_birthdate": "1990-02-30"},
+    ])
+    refused = rejected_rows(parsed).collect()
+    assert [(r.art_id, r.new_birthdate, r.reject_reason) for r in refused] == [("PX4", "1990-02-30", "invalid date")]
+    rows = accepted_rows(parsed).orderBy("line_no").collect()
+    assert len(rows) == 3
     assert rows[1].new_address is None and rows[1].new_birthdate is None
     assert rows[2].new_phone is None and rows[2].new_birthdate == dt.date(1990, 5, 6)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from patchwell import jobs
 from patchwell.config import RunConfig, Status
-from patchwell.plans.sequence import apply_uploads_in_order
+from patchwell.plans.manual import report_manual_updates
+from patchwell.plans.sequence import apply_uploads_in_order, saved_reports
 from tests.conftest import data_dir
 from tests.test_run import _masters
 
@@ -44,6 +45,22 @@ def test_manual_updates_one_row_per_request(spark):
     assert rejected.filter(F.col("phone_status").isNotNull()).count() == 0
 
 
+def test_form_entries_report_each_field_they_name(spark):
+    # Made-up requests: one sent twice, one with an impossible birthdate, one that names nothing.
+    requests = spark.createDataFrame([
+        (1, "PX1", "09100000001", None, ""), (1, "PX1", "09100000001", None, ""),
+        (2, "PX2", " ", "Hill 2", "1990-02-30"), (3, "nobody", None, None, "1990-2-3"), (4, "PX1", None, "", None),
+    ], "request_id long, art_id string, new_phone string, new_address string, new_birthdate string").withColumns(
+        {"entered_at": F.lit(None).cast("timestamp_ntz"), "received_at": F.lit(None).cast("timestamp_ntz"), "location_id": F.lit(1)})
+    report, summary = report_manual_updates(spark, requests, _masters(spark), RunConfig(), tempfile.mkdtemp(prefix="literal-"))
+    got = {(r.request_id, r.update_type): (r.new_value, r.status, r.reject_reason) for r in report.collect()}
+    assert got == {
+        (1, "Phone"): ("09100000001", Status.DONE, None),
+        (2, "Address"): ("Hill 2", None, "invalid date"), (2, "Birthdate"): ("1990-02-30", None, "invalid date"),
+        (3, "Birthdate"): ("1990-02-03", Status.FAILED_ID, None)}
+    assert report.count() == len(got) and summary.count() == 3
+
+
 def test_sequence_sees_earlier_runs_and_resumes(spark):
     # Two made-up files: the second repeats a change of the first.
     lines = spark.createDataFrame([
@@ -69,6 +86,13 @@ def test_sequence_sees_earlier_runs_and_resumes(spark):
     runs = sorted(os.listdir(root))
     again = apply_uploads_in_order(spark, lines, files, _masters(spark), root, RunConfig())
     assert sorted(os.listdir(root)) == runs and again.count() == staging.count()
+    # Each run's report is there once, and a date range opens only the reports it needs.
+    reported = {bounds: [r.file_id for r in saved_reports(spark, root, *bounds).collect()]
+                for bounds in ((None, None), ("2025-03-02", None), (None, "2025-03-02"), ("2025-03-03", None))}
+    assert reported == {(None, None): reported[None, None], ("2025-03-02", None): [2] * 4,
+                        (None, "2025-03-02"): [1] * 3, ("2025-03-03", None): []}
+    assert sorted(reported[None, None]) == [1] * 3 + [2] * 4
+    assert len(saved_reports(spark, root, "2025-03-02").inputFiles()) < len(saved_reports(spark, root).inputFiles())
 
 
 def test_layered_sequence_equals_chained_full_runs(spark):
