@@ -21,7 +21,8 @@ from patchwell.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
-SHARD_BLOCKS = 8192
+#: Blocks of an output shard: about 17 million words, so that even a large mix has few enough shards to draw at once.
+SHARD_BLOCKS = 1 << 16
 MOST_REPEATS = 3
 
 
@@ -89,11 +90,12 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHA
 
     Returns ``doc_id, size, source_size, target, taken`` and ``pieces``: word ranges of the row with
     the number of times each is used. Rows without words are kept and give nothing. A null source
-    is a source. The sources are few enough to list; everything else may be of any size.
+    is a source. The sources are few enough to list; everything else may be of any size. The mix
+    depends on the rows alone, not on how they are stored or partitioned.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = stored(docs.select("doc_id", "source", size.alias("size"))
+    rows = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("place"))
                   .withColumn("row_no", F.monotonically_increasing_id()))
     sizes = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     wanted = targets(sizes)
@@ -107,7 +109,7 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHA
         [(i, s, sizes[s], wanted[s]) for i, s in enumerate(names)],
         "source_no int, _source string, source_size long, target double")
     rows = rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources["_source"])).drop("_source", "source")
-    rows = with_running_total(rows, "source_no", F.col("size"), "row_no", "start")
+    rows = with_running_total(rows, "source_no", F.col("size"), ["place", "row_no"], "start").drop("place")
 
     @F.pandas_udf(LongType())
     def block_of(source_no: pd.Series, slot: pd.Series) -> pd.Series:

@@ -129,6 +129,6 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")))
     groups = stored(rows.groupBy("text_key").agg(F.sum("size").alias("bytes")))
     placed = rows.join(assign_groups(groups, "text_key", "bytes"), "text_key")
-    return with_running_total(placed, "shard", F.lit(1), "doc_id", "slot").select(
+    return with_running_total(placed, "shard", F.lit(1), ["doc_id", "text_key"], "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from patchwell.llm import mixing, sharding
 
@@ -41,6 +42,8 @@ def test_mix_takes_its_targets(spark):
         taken[source] += r["taken"]
         target[source] = r["target"]
     assert all(abs(taken[s] - target[s]) <= 32 for s in target)
+    again = mixing.mix(docs.orderBy(F.desc("text")).repartition(3), block_words=16).collect()
+    assert {r["doc_id"]: r["taken"] for r in again} == {r["doc_id"]: r["taken"] for r in got}
     mixed = mixing.mixed_documents(docs, block_words=16)
     assert mixed.columns == docs.columns
     words = defaultdict(int)
