@@ -3,7 +3,9 @@
 Hidden words are restored first, as through a noisy channel: a suspicious stretch (digits or signs
 for letters, letters spaced out, letters repeated) becomes a lattice of the letters each character
 may stand for, and the Viterbi path through it is the likeliest under a character trigram model of
-all documents. Restored texts are then scored by telling words and word stems, learnt from labels.
+all documents. What cannot be told from the characters, such as whether a last sign is a letter or a
+letter belongs there twice, is read both ways. Texts are then scored with all these readings by
+telling words and word stems, learnt from labels.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,10 @@ from patchwell.llm.storage import stored
 #: Letters that a digit or sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a",
               "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou", "€": "e", "£": "l"}
-SPACED = re.compile(r"[^\W_](?:[ ._\-*][^\W_]){2,}(?!\S)")
+SPACED = re.compile(r"[^\W_](?:[ ._\-*][^\W_]){2,}(?![^\W_])")
+REPEATED = re.compile(r"(.)\1+", re.DOTALL)
+#: Repeated characters of a word that are read both once and twice; with more, the likeliest reading counts.
+MOST_REPEATED = 4
 SYMBOLS = 64
 #: Costs, as negative log-likelihoods, of writing a sign for a letter, a filler, and a letter again.
 SIGN_COST, FILLER_COST, REPEAT_COST = 1.0, 0.1, 0.7
@@ -36,6 +42,8 @@ PRIOR_ROWS = 3.0
 
 _SIGN, _FILLER = np.zeros(0x3000, dtype=bool), np.zeros(0x3000, dtype=bool)
 _SIGN[[ord(c) for c in LOOKALIKES]] = _FILLER[[ord(c) for c in " ._-*"]] = True
+_DIGIT = np.isin(np.arange(0x3000), [ord(c) for c in "0123456789"])
+_GAP = np.array([chr(c).isspace() for c in range(0x3001)])
 _SYMBOL = np.full(0x250, SYMBOLS - 1, dtype=np.uint32)
 for _c in range(0x250):
     _low = chr(_c).lower()[0]
@@ -47,15 +55,34 @@ for _c in range(0x250):
         _SYMBOL[_c] = 27 + ord(_low) - 0xDF
 
 
-def suspicious_places(text: str) -> list[int]:
-    """Where a letter stands three times, a sign stands before a letter, or letters stand alone in a row."""
-    p = np.minimum(np.frombuffer(f" {text}    ".encode("utf-32-le", "surrogatepass"), dtype="<u4"), 0x2FFF)
-    letter = LETTER[p]
-    found = letter[:-2] & (p[:-2] == p[1:-1]) & (p[1:-1] == p[2:])
-    found[:-1] |= _SIGN[p[:-3]] & letter[1:-2]
-    alone = letter[1:-1] & ~letter[:-2] & ~letter[2:]
-    found[1:-3] |= alone[:-4] & alone[2:-2] & alone[4:] & _FILLER[p[2:-4]] & _FILLER[p[4:-2]]
-    return (np.flatnonzero(found) - 1).tolist()
+def _runs_with(member: np.ndarray, marks: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of ``member`` that holds a mark."""
+    edges = np.flatnonzero(member[1:] != member[:-1]) + 1
+    runs = np.unique(np.searchsorted(edges[::2], np.flatnonzero(marks & member), "right")) - 1
+    return list(zip(edges[::2][runs].tolist(), edges[1::2][runs].tolist()))
+
+
+def suspicious_words(text: str) -> set[str]:
+    """Words with a sign beside a letter or another sign, with a repeated letter, and rows of single letters.
+
+    Digits beside digits only are a number.
+    """
+    points = np.frombuffer(f" {text}    ".encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    p = np.minimum(points, 0x2FFF)
+    letter, sign, digit = LETTER[p], _SIGN[p], _DIGIT[p]
+    twice, signs = np.zeros(len(p), dtype=bool), np.zeros(len(p), dtype=bool)
+    twice[1:] = letter[1:] & (p[1:] == p[:-1])
+    beside = (sign[1:] & (letter | sign)[:-1] | (letter | sign)[1:] & sign[:-1]) & ~(digit[1:] & digit[:-1])
+    signs[1:] = beside
+    found = _runs_with(letter, twice) + _runs_with(~_GAP[np.minimum(points, 0x3000)], signs)
+    words = {text[a - 1:b - 1] for a, b in found}
+    alone, done = letter[1:-1] & ~letter[:-2] & ~letter[2:], 0
+    for a in np.flatnonzero(alone[:-4] & alone[2:-2] & alone[4:] & _FILLER[p[2:-4]] & _FILLER[p[4:-2]]).tolist():
+        row = SPACED.match(text, a) if a >= done and (a == 0 or text[a - 1].isspace()) else None
+        if row:
+            words.add(row[0])
+            done = row.end()
+    return words
 
 
 def trigram_counts(text: str) -> np.ndarray:
@@ -91,14 +118,19 @@ class Restorer:
 
     def __init__(self, table: np.ndarray):
         self.table, self.model = table, table.tolist()
-        self.decode = lru_cache(maxsize=200_000)(self._decode)
+        self.readings = lru_cache(maxsize=200_000)(self._readings)
 
     def __reduce__(self):
         return Restorer, (self.table,)
 
-    def _decode(self, seen: str) -> str:
-        """The likeliest letters behind a stretch of lower-case letters, signs and fillers."""
-        paths = {(0, 0): (0.0, "")}
+    def _decode(self, seen: str, repeats: bool) -> set[str]:
+        """The likeliest letters behind a stretch of lower-case letters, signs and fillers.
+
+        Anything but letters at its end may also be left out, so there is one reading for each end.
+        With ``repeats``, a character like the one before may stand for nothing.
+        """
+        paths, found = {(0, 0): (0.0, "")}, set()
+        least = max((i for i, c in enumerate(seen) if c.isalpha()), default=0)
         for i, c in enumerate(seen):
             steps: dict[tuple[int, int], tuple[float, str]] = {}
             letters = c if c.isalpha() else LOOKALIKES.get(c, "")
@@ -107,7 +139,7 @@ class Restorer:
                 if not letters or c == "*":
                     if loss + FILLER_COST < steps.get((a, b), (1e9,))[0]:
                         steps[a, b] = (loss + FILLER_COST, out)
-                if i and c == seen[i - 1] and loss + REPEAT_COST < steps.get((a, b), (1e9,))[0]:
+                if repeats and i and c == seen[i - 1] and loss + REPEAT_COST < steps.get((a, b), (1e9,))[0]:
                     steps[a, b] = (loss + REPEAT_COST, out)
                 for letter in letters:
                     s = int(_SYMBOL[min(ord(letter), 0x24F)])
@@ -115,24 +147,32 @@ class Restorer:
                     if new < steps.get((b, s), (1e9,))[0]:
                         steps[b, s] = (new, out + letter)
             paths = steps
-        return min((loss - self.model[a][b][0], out) for (a, b), (loss, out) in paths.items())[1]
+            if i >= least and not seen[:i + 1].isdigit():
+                found.add(min((loss - self.model[a][b][0], out) for (a, b), (loss, out) in paths.items())[1])
+        return found
+
+    def _readings(self, word: str) -> str:
+        """All readings of a suspicious word, with spaces between them."""
+        found = set()
+        for i in range(0, len(word), 64):
+            part = word[i:i + 64]
+            pieces = REPEATED.split(part)
+            repeated = pieces[1::2]
+            if len(repeated) <= MOST_REPEATED:
+                choices = product(*((c, c + c) for c in repeated))
+            else:
+                choices = [repeated]
+                found |= self._decode(part, True)
+            for choice in choices:
+                pieces[1::2] = choice
+                seen = "".join(pieces)
+                found |= {seen} if seen.isalpha() else self._decode(seen, False)
+        return " ".join(sorted(found))
 
     def restore(self, text: str) -> str:
-        """``text`` in lower case with each suspicious word, or row of single letters, decoded."""
-        text, out, done = text.lower(), [], 0
-        for a in suspicious_places(text):
-            if a < done:
-                continue
-            spaced = SPACED.match(text, a) if a == 0 or text[a - 1].isspace() else None
-            b = spaced.end() if spaced else a
-            while a > done and not text[a - 1].isspace():
-                a -= 1
-            while b < len(text) and not text[b].isspace():
-                b += 1
-            word = text[a:b].rstrip(".,;:!?*#%&$\"')")
-            out += [text[done:a], *(self.decode(word[i:i + 64]) for i in range(0, len(word), 64))]
-            done = a + len(word)
-        return "".join(out) + text[done:]
+        """``text`` in lower case, followed by the readings of its suspicious words and rows of single letters."""
+        text = text.lower()
+        return " ".join([text, *map(self.readings, suspicious_words(text))])
 
 
 def learn(docs: DataFrame, labels: DataFrame, restorer: Restorer) -> dict[int, float]:

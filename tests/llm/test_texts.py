@@ -78,6 +78,22 @@ def test_hidden_words_are_restored_and_scored(spark):
     assert toxicity.toxicity_scores(none, labels).count() == 0
 
 
+def test_words_hidden_at_their_end_or_by_doubled_letters_are_scored(spark):
+    # Made-up texts with insults, plain to learn from and disguised to score.
+    rng = np.random.default_rng(5)
+    plain = "the weather was kind and we walked as a group along the river until evening came over town".split()
+    insults = ["idiot", "ass", "faggot"] + [""] * 12
+    texts = [" ".join([*rng.choice(plain, 30), insults[i % 15]]) for i in range(450)]
+    hidden = ["a$$", "a55", "@$$", "A$$!", "idio7", "idi07", "1d10t!!", "idioot", "iiddiioott", "you,idioot.", "i d i o t.", "fagg0t", "faggoot", "f4gg07"]
+    clean = ["as!", "a 455 km walk", "455!", "$100", "a group!", "wood and wool", "1999", "mp3", "***"]
+    texts += [f"he was {w} until evening" for w in hidden + clean]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 15 < 3)) for i in range(450)], "doc_id long, toxic int")
+    got = {texts[r["doc_id"]]: r["score"] >= 0.5 for r in toxicity.toxicity_scores(docs, labels).collect()}
+    assert [w for w in hidden if not got[f"he was {w} until evening"]] == []
+    assert [w for w in clean if got[f"he was {w} until evening"]] == []
+
+
 def test_junk_scores_below_prose(spark):
     # Made-up prose and junk.
     rng = np.random.default_rng(6)
