@@ -63,6 +63,18 @@ def test_rules_and_odd_addresses(spark):
     assert (got[1]["host"], got[1]["path"], got[6]["host"], got[7]["path"]) == ("www.example.net", "/en/1", "", "")
 
 
+def test_names_outside_the_labelled_table_are_judged_wherever_they_stand(spark):
+    # Made-up choice of addresses; none of the names is a labelled one.
+    unwanted = ["www.casino.com", "m.viagra.net", "casino.com", "viagra.co.uk", "www.pokercasino.com:8080", "shop.pharmacy-pills.net", "porn-tube.com", "casino-win.example.org"]
+    ordinary = ["www.bakery.com", "m.football.net", "gardening.org", "news.village.co.uk", "www.thersh.example.com", "m.com", "www.net"]
+    labelled = " ".join(url_filter.UNWANTED + url_filter.ORDINARY)
+    names = {part for h in unwanted + ordinary for part in h.split(":")[0].split(".")}
+    assert not [n for n in names if f" {n}.test/" in f" {labelled}"]
+    pages = spark.createDataFrame([(i, f"http://{h}/en/12") for i, h in enumerate(unwanted + ordinary)], "page_id long, url string")
+    judged = url_filter.judge_urls(pages, url_filter.train(url_filter.labelled_urls(spark)), {}).orderBy("page_id").collect()
+    assert [r["host"] for r in judged if r["verdict"] == "block"] == unwanted
+
+
 def test_hidden_words_are_restored_and_scored(spark):
     # Made-up texts; half of those to learn from hold an insult.
     rng = np.random.default_rng(4)
