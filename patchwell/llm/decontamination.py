@@ -1,10 +1,8 @@
 """Finding benchmark items in documents, also with some words changed.
 
 An item matches a window of as many words if few enough words must be inserted, deleted or replaced.
-Random walks (Chakraborty, Goldenberg and Koucky) spell out windows and items: each step writes the
-present word and, by a coin that depends on step and word, moves on or stays. Texts a few edits apart
-then agree in most steps. Each repetition has its own walk and compares a few of its steps; windows
-that agree with an item in one repetition are checked for their exact edit distance.
+Such a window shares all but that many words with the item. Windows that do are found by counting
+words, and each of them is checked for its exact edit distance, so no match is missed.
 """
 
 from __future__ import annotations
@@ -16,18 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchwell.llm.hashing import mixed, words
+from patchwell.llm.hashing import words
 
 #: Edits that a match may need, as a share of the item's words.
 MOST_EDITS = 0.2
 #: Items of fewer words are too common to tell a leak.
 LEAST_WORDS = 8
-REPETITIONS = 24
-SAMPLED_STEPS = 3
 #: Items that one pass over the documents looks for.
 ITEMS_PER_PASS = 5_000
 PASS_WORDS = 1 << 20
-BLOCK = 1 << 14
+#: Words of the windows that are compared at a time.
+BLOCK_WORDS = 1 << 19
 
 
 def edit_distances(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -41,87 +38,70 @@ def edit_distances(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return row[:, -1]
 
 
-def walk(text: np.ndarray, starts: np.ndarray, size: int, sampled: np.ndarray) -> np.ndarray:
-    """What the walks of all repetitions from each start write at their sampled steps, folded into one number.
-
-    ``sampled`` marks the steps, one row for each repetition. Beyond ``size`` words a walk writes nothing.
-    """
-    place = np.zeros((len(sampled), len(starts)), dtype=np.int64)
-    state = np.zeros(place.shape, dtype=np.uint64)
-    seed = np.arange(len(sampled), dtype=np.uint64)[:, None] * np.uint64(1_000_003)
-    for step in range(int(np.flatnonzero(sampled.any(axis=0))[-1]) + 1):
-        word = np.where(place < size, text[np.minimum(starts + place, len(text) - 1)], np.uint64(0))
-        now = sampled[:, step]
-        state[now] = mixed(state[now] ^ word[now]) + np.uint64(1)
-        coin = mixed(word + seed + np.uint64(step // 64)) >> np.uint64(step % 64)
-        place += (coin & np.uint64(1)).astype(np.int64)
-    return state
-
-
 class ItemSearch:
     """Looks for items, given as ``(item_id, word hashes)``, in long runs of word hashes."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
-        self.by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+        by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
         for item in items:
-            self.by_size.setdefault(len(item[1]), []).append(item)
-        self.tables = []
-        for size, group in sorted(self.by_size.items()):
-            rng, sampled = np.random.default_rng(size), np.zeros((REPETITIONS, 2 * size), dtype=bool)
-            for row in sampled:
-                row[rng.choice(2 * size, SAMPLED_STEPS, replace=False)] = True
-            wanted = walk(np.concatenate([w for _, w in group]), np.arange(len(group)) * size, size, sampled)
-            self.tables.append((size, group, sampled, wanted))
+            by_size.setdefault(len(item[1]), []).append(item)
+        self.tables = [(size, np.array([i for i, _ in group]), np.stack([w for _, w in group]))
+                       for size, group in sorted(by_size.items())]
         self.vocabulary = np.unique(np.concatenate([w for _, w in items]))
         self.sizes = np.zeros((len(self.tables), len(self.vocabulary) + 1), dtype=bool)
-        for i, (_, group, _, _) in enumerate(self.tables):
-            self.sizes[i, np.searchsorted(self.vocabulary, np.concatenate([w for _, w in group]))] = True
+        for known, (_, _, hashes) in zip(self.sizes, self.tables):
+            known[np.searchsorted(self.vocabulary, hashes)] = True
         self.maybe = np.zeros(1 << 16, dtype=bool)
         self.maybe[self.vocabulary & np.uint64(0xFFFF)] = True
 
-    def _within_reach(self, number: np.ndarray, starts: np.ndarray, size: int,
-                      group: list[tuple[int, np.ndarray]], edits: int) -> np.ndarray:
-        """Starts of windows that hold enough words of one item; no others can be within its edits."""
-        own = np.zeros((len(group), len(self.vocabulary) + 1), dtype=np.int32)
-        for row, (_, hashes) in zip(own, group):
-            np.add.at(row, np.searchsorted(self.vocabulary, hashes), 1)
-        kept, place = [starts[:0]], np.arange(size)
-        for i in range(0, len(starts), BLOCK):
-            part = starts[i:i + BLOCK]
+    def _within_reach(self, number: np.ndarray, starts: np.ndarray, hashes: np.ndarray,
+                      edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Starts of windows, and the items of which they hold enough words; no others can be within the edits."""
+        size, rows = hashes.shape[1], max(1, BLOCK_WORDS // hashes.shape[1])
+        own, place = np.searchsorted(self.vocabulary, hashes), np.arange(size)
+        count = np.zeros(len(self.vocabulary) + 1, dtype=np.int32)
+        for i in range(0, len(starts), rows):
+            part = starts[i:i + rows]
             window = np.sort(number[part[:, None] + place], axis=1)
             new = np.diff(window, axis=1, prepend=-1) != 0
             again = place - np.maximum.accumulate(np.where(new, place, 0), axis=1)
-            near = np.zeros(len(part), dtype=bool)
-            for row in own:
-                near |= (row[window] > again).sum(axis=1) >= size - edits
-            kept.append(part[near])
-        return np.concatenate(kept)
-
-    def find(self, text: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """``(start, size, item_id, edits)`` of all matching windows that the walks meet."""
+            for which, item in enumerate(own):
+                np.add.at(count, item, 1)
+                near = part[(count[window] > again).sum(axis=1) >= size - edits]
+                count[item] = 0
+                if len(near):
+                    yield near, np.full(len(near), which)
+
+    def find(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+        """Starts, size, item ids and edits of all matching windows, some at a time."""
         number = np.full(len(text), len(self.vocabulary))
         maybe = np.flatnonzero(self.maybe[text & np.uint64(0xFFFF)])
         at = np.minimum(np.searchsorted(self.vocabulary, text[maybe]), len(self.vocabulary) - 1)
         number[maybe] = np.where(self.vocabulary[at] == text[maybe], at, len(self.vocabulary))
-        out = []
-        for known, (size, group, sampled, wanted) in zip(self.sizes, self.tables):
+        for known, (size, ids, hashes) in zip(self.sizes, self.tables):
             edits = int(size * MOST_EDITS)
             if len(text) < size:
                 continue
             held = np.zeros(len(text) + 1, dtype=np.int32)
             np.cumsum(known[number], out=held[1:])
             starts = np.flatnonzero(held[size:] - held[:-size] >= size - edits)
-            starts = self._within_reach(number, starts, size, group, edits)
-            hashes = np.stack([w for _, w in group])
-            for i in range(0, len(starts), BLOCK):
-                part = starts[i:i + BLOCK]
-                states = walk(text, part, size, sampled)
-                for which, item in enumerate(hashes):
-                    at = part[(states == wanted[:, which:which + 1]).any(axis=0)]
-                    if len(at):
-                        distance = edit_distances(np.tile(item, (len(at), 1)), text[at[:, None] + np.arange(size)])
-                        out += [(int(at[k]), size, group[which][0], int(distance[k])) for k in np.flatnonzero(distance <= edits)]
-        return out
+            for near, which in _gathered(self._within_reach(number, starts, hashes, edits), BLOCK_WORDS // size):
+                distance = edit_distances(hashes[which], text[near[:, None] + np.arange(size)])
+                fits = distance <= edits
+                yield near[fits], size, ids[which[fits]], distance[fits]
+
+
+def _gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]], least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in fewer parts, of ``least`` pairs or more each but for the last."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= least:
+            yield np.concatenate([a for a, _ in held]), np.concatenate([b for _, b in held])
+            held, size = [], 0
+    if held:
+        yield np.concatenate([a for a, _ in held]), np.concatenate([b for _, b in held])
 
 
 def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
@@ -159,10 +139,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 def look() -> None:
                     text = np.concatenate([part for _, h in held for part in (h, gap)])
                     begins = np.cumsum([0] + [len(h) + len(gap) for _, h in held])
-                    for start, n, item, edits in search.value.find(text):
-                        d = int(np.searchsorted(begins, start, "right")) - 1
-                        key, match = (held[d][0], item), (edits, start - int(begins[d]), n)
-                        best[key] = min(match, best.get(key, match))
+                    for starts, n, items, edits in search.value.find(text):
+                        at = np.searchsorted(begins, starts, "right") - 1
+                        order = np.lexsort((starts, edits, items, at))
+                        pairs = np.stack([at[order], items[order]])
+                        first = order[np.any(np.diff(pairs, axis=1, prepend=-1 - pairs[:, :1]) != 0, axis=0)]
+                        for d, item, edit, start in zip(*(c[first].tolist() for c in (at, items, edits, starts - begins[at]))):
+                            key, match = (held[d][0], item), (edit, start, n)
+                            best[key] = min(match, best.get(key, match))
 
                 for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                     held.append((doc, words(text.as_py() or b"")[2]))

@@ -86,6 +86,20 @@ def test_leaks_with_edits_are_found(spark):
     assert got <= wanted and len(got) >= 0.95 * len(wanted)
 
 
+def test_long_items_are_found_at_the_edit_limit(spark):
+    rng = random.Random(7)
+    items = [(i, sentence(rng, n)) for i, n in enumerate([100, 200, 300, 400, 500] * 6)]
+    docs = []
+    for i, text in items:
+        words = text.split()
+        for place in rng.sample(range(len(words)), len(words) // 5):
+            words[place] = "changed"
+        docs.append((i, f"{sentence(rng, 50)} {' '.join(words)} {sentence(rng, 20)}", ""))
+    found = decontamination.find_items(spark.createDataFrame(docs, DOC), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r["doc_id"], r["item_id"], r["begin_word"], r["edits"]) for r in found.collect()}
+    assert got == {(i, i, 50, len(text.split()) // 5) for i, text in items}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOC)
     assert substring_dedup.without_repeats(none).count() == 0
