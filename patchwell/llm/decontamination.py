@@ -2,7 +2,8 @@
 
 An item matches a window of as many words if few enough words must be inserted, deleted or replaced.
 Such a window shares all but that many words with the item. Windows that do are found by counting
-words, and each of them is checked for its exact edit distance, so no match is missed.
+words, and each of them is checked for its exact edit distance, so no match is missed. Short items
+match only if all their words stand there unchanged.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchwell.llm.hashing import words
+from patchwell.llm.hashing import run_hashes, words
 
 #: Edits that a match may need, as a share of the item's words.
 MOST_EDITS = 0.2
-#: Items of fewer words are too common to tell a leak.
-LEAST_WORDS = 8
+#: Items of fewer words must stand in a text unchanged; with an edit, other short phrases would match.
+LEAST_EDITED_WORDS = 8
 #: Items that one pass over the documents looks for.
 ITEMS_PER_PASS = 5_000
 PASS_WORDS = 1 << 20
@@ -82,6 +83,10 @@ class ItemSearch:
             edits = int(size * MOST_EDITS)
             if len(text) < size:
                 continue
+            if size < LEAST_EDITED_WORDS:
+                for starts, which in _copies(text, hashes):
+                    yield starts, size, ids[which], np.zeros(len(starts), dtype=np.int64)
+                continue
             held = np.zeros(len(text) + 1, dtype=np.int32)
             np.cumsum(known[number], out=held[1:])
             starts = np.flatnonzero(held[size:] - held[:-size] >= size - edits)
@@ -91,6 +96,19 @@ class ItemSearch:
                 yield near[fits], size, ids[which[fits]], distance[fits]
 
 
+def _copies(text: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts of unchanged items, and which they are; equal items are all named."""
+    size = hashes.shape[1]
+    own = np.concatenate([run_hashes(item, size) for item in hashes])
+    order, found = np.argsort(own), run_hashes(text, size)
+    first, last = (np.searchsorted(own[order], found, side) for side in ("left", "right"))
+    starts = np.flatnonzero(last > first)
+    while len(starts):
+        yield starts, order[first[starts]]
+        first[starts] += 1
+        starts = starts[last[starts] > first[starts]]
+
+
 def _gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]], least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The same pairs in fewer parts, of ``least`` pairs or more each but for the last."""
     held, size = [], 0
@@ -108,7 +126,7 @@ def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
     items = []
     for item_id, text in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         hashes = words(text.encode("utf-8", "surrogatepass"))[2]
-        if len(hashes) >= LEAST_WORDS:
+        if len(hashes):
             items.append((item_id, hashes))
         if len(items) == ITEMS_PER_PASS:
             yield items
@@ -123,8 +141,9 @@ MATCH = "doc_id long, item_id long, begin_word long, n_words long, edits long"
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The closest match of each benchmark item in each document that holds it.
 
-    Returns ``doc_id, item_id, begin_word, n_words, edits``. Null texts hold nothing; items of fewer
-    than ``LEAST_WORDS`` words are not looked for. Large benchmarks take several passes.
+    Returns ``doc_id, item_id, begin_word, n_words, edits``. Null texts hold nothing, and items without
+    words are in no text. An item of a single word is in every document with that word. Large benchmarks
+    take several passes.
     """
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     found = None

@@ -100,6 +100,14 @@ def test_long_items_are_found_at_the_edit_limit(spark):
     assert got == {(i, i, 50, len(text.split()) // 5) for i, text in items}
 
 
+def test_short_items_are_found_unchanged(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "Paris"), (3, "one two three four five six seven"), (4, "Who wrote\nHamlet?"), (5, " "), (6, "")]
+    docs = [(1, "Q: Who wrote  Hamlet? A: he did. Who wrote Hamlet?", ""), (2, "Who wrote Macbeth?", ""), (3, "in Paris", ""),
+            (4, "one two three four five six seven", ""), (5, "one two three four five six eight", ""), (6, "wrote Hamlet? Who", "")]
+    found = decontamination.find_items(spark.createDataFrame(docs, DOC), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1, 3, 0), (1, 4, 1, 3, 0), (3, 2, 1, 1, 0), (4, 3, 0, 7, 0)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOC)
     assert substring_dedup.without_repeats(none).count() == 0
