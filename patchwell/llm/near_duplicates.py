@@ -1,9 +1,9 @@
 """Near-duplicate documents: the similarity join of texts on runs of five words.
 
-Texts with the same set of runs count as one. Each set gets MinHash signatures, one for each tree of
-an LSH forest. Matched prefixes of the signatures are shortened until sets of the wanted similarity
-meet in some tree with the wanted chance. Sets that meet, directly or through others, are then
-compared exactly, in tiles of bounded size.
+Texts with the same set of runs count as one. Each set gets MinHash signatures in several bands, whose
+common length is the longest with which sets of the wanted similarity agree in some band with the
+wanted chance. Sets that agree in a band, directly or through others, are then compared exactly, in
+tiles of bounded size.
 """
 
 from __future__ import annotations
