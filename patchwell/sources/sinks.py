@@ -110,3 +110,20 @@ def write_correction_files(rows: DataFrame, path: str) -> None:
         "location_id", F.lit("art_id,new_phone,new_address,new_birthdate").alias("line"), F.lit(0).alias("place"))
     lines.unionByName(heads).repartition("location_id").sortWithinPartitions("location_id", "place", "line") \
         .select("location_id", "line").write.partitionBy("location_id").text(path)
+
+
+def published(spark: SparkSession, root: str) -> list[str]:
+    """The result folders under ``root`` that count, from the first to the current one."""
+    path = os.path.join(root, "published")
+    if not path_exists(spark, path):
+        return []
+    return [r["folder"] for r in spark.read.schema("place int, folder string").parquet(path).orderBy("place").collect()]
+
+
+def publish(spark: SparkSession, root: str, folder: str) -> None:
+    """Make ``folder`` the current result under ``root``.
+
+    Written last, this one row switches readers from the old result to the new one at once.
+    """
+    spark.createDataFrame([(len(published(spark, root)), folder)], "place int, folder string").coalesce(1) \
+        .write.mode("append").parquet(os.path.join(root, "published"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass, replace
 
@@ -35,3 +36,13 @@ def read_masters(spark: SparkSession, tables_dir: str, with_facilities: bool = T
         addresses=read_table(spark, tables_dir, "person_address"),
         facilities=read_table(spark, tables_dir, "facility") if with_facilities else None,
     )
+
+
+def masters_state(spark: SparkSession, tables_dir: str) -> str:
+    """A short name for the master tables as they are now: their place, sizes and times of change."""
+    jvm, parts = spark.sparkContext._jvm, [tables_dir]
+    for name in ("patient_identifier", "person", "person_attribute", "person_address", "facility"):
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(tables_dir, f"{name}.parquet"))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        parts.append(f"{fs.getContentSummary(path).getLength()}@{fs.getFileStatus(path).getModificationTime()}")
+    return hashlib.md5("|".join(parts).encode()).hexdigest()[:12]
