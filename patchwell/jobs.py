@@ -23,12 +23,13 @@ from patchwell.operators.reports import (
     sorted_report,
     summary_by_field,
 )
+from patchwell.plans import backlog
 from patchwell.plans import files as file_plans
 from patchwell.plans.run import apply_upload_file as run_upload_file
-from patchwell.session import new_run_dir
+from patchwell.session import fixed_dir, new_run_dir
 from patchwell.sources import upload_lines as loader
 from patchwell.sources.sinks import QUARANTINE_SCHEMA, add_missing_columns, replace_table, write_correction_files
-from patchwell.sources.tables import read_masters, read_table
+from patchwell.sources.tables import masters_state, read_masters, read_table
 
 CFG = RunConfig()
 
@@ -570,25 +571,43 @@ def apply_form_entries_as_literal_rows(spark: SparkSession, tables_dir: str) ->
     return report
 
 
+def _apply_backlog(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """Apply the files not yet applied to these masters; the fixed folder of their results, and all staging rows.
+
+    The folder belongs to the master tables as they are: files that are added later are applied on what is
+    there, while changed masters start anew.
+    """
+    root = fixed_dir(spark, f"uploads-{masters_state(spark, tables_dir)}")
+    return root, backlog.apply_backlog(spark, _lines(spark, tables_dir), _files(spark, tables_dir), read_masters(spark, tables_dir), root, CFG)
+
+
 def activity_from_saved_runs(spark: SparkSession, tables_dir: str, start: str | None = "2025-01-01",
                              end: str | None = "2025-04-30") -> DataFrame:
-    """Apply every uploaded file in order, then report a date range from the saved reports alone."""
-    from patchwell.plans.sequence import apply_uploads_in_order as run_in_order
-    from patchwell.plans.sequence import saved_reports
-
-    root = new_run_dir(spark, "activity_from_saved_runs")
-    run_in_order(spark, _lines(spark, tables_dir), _files(spark, tables_dir), read_masters(spark, tables_dir), root, CFG)
-    return activity_by_day(saved_reports(spark, root, start, end), start, end)
+    """Report a date range from the saved reports of all files, after applying only files that are new."""
+    root, _ = _apply_backlog(spark, tables_dir)
+    return activity_by_day(backlog.saved_reports(spark, root), start, end)
 
 
 def apply_uploads_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every uploaded file in upload order, each run on the masters left by the one before."""
-    from patchwell.plans.sequence import apply_uploads_in_order as run_in_order
-
-    staging = run_in_order(spark, _lines(spark, tables_dir), _files(spark, tables_dir),
-                           read_masters(spark, tables_dir), new_run_dir(spark, "apply_uploads_in_order"), CFG)
-    return staging.select("file_id", "line_no", "patient_id", "phone_status", "address_status",
-                          "birthdate_status", "old_birthdate")
+    """Apply every uploaded file in upload order, each on the masters left by the one before."""
+    return _apply_backlog(spark, tables_dir)[1].select(
+        "file_id", "line_no", "patient_id", "phone_status", "address_status", "birthdate_status", "old_birthdate")
+
+
+def take_back_upload(spark: SparkSession, tables_dir: str, file_id: int | None = None,
+                     at: str = "2025-07-02 00:00:00") -> DataFrame:
+    """Undo one uploaded file (the earliest by default) after all were applied; one row for each change.
+
+    The masters without the file are written as new snapshots beside the changes.
+    """
+    root, _ = _apply_backlog(spark, tables_dir)
+    if file_id is None:
+        file_id = file_plans.first_upload(_files(spark, tables_dir))
+    masters = backlog.current_masters(spark, read_masters(spark, tables_dir), root)
+    after, changes = backlog.take_back(masters, file_id if file_id is not None else -1, at, CFG)
+    out = new_run_dir(spark, "take_back_upload")
+    backlog.write_masters(after, out)
+    return replace_table(changes, out + "/changes")
 
 
 def stream_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,3 +76,8 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run used, for one job's snapshots and reports."""
     return os.path.join(work_dir(spark), f"{name}-{_uuid.uuid4().hex[:12]}")
+
+
+def fixed_dir(spark: SparkSession, name: str) -> str:
+    """The folder that every run of one job uses, so that it finds what earlier ones stored."""
+    return os.path.join(work_dir(spark), name)
