@@ -629,11 +629,9 @@ def manual_updates_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_manual_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply form entries as a stream, each against the state left by earlier ones."""
-    from patchwell.streaming.manual_stream import apply_requests_stream, request_statuses
+    """Apply form entries to the masters as a stream, each against the state left by earlier ones."""
+    from patchwell.streaming.master_stream import applied_requests, start_applying
 
-    out = new_run_dir(spark, "stream_manual_updates")
-    query = apply_requests_stream(spark, tables_dir, read_masters(spark, tables_dir, with_facilities=False),
-                                  out, CFG, file_glob="manual_updates.parquet")
-    query.awaitTermination()
-    return request_statuses(spark, out)
+    root = new_run_dir(spark, "stream_manual_updates")
+    start_applying(spark, tables_dir, read_masters(spark, tables_dir), root, CFG, file_glob="manual_updates.parquet").awaitTermination()
+    return applied_requests(spark, root)

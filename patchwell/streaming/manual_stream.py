@@ -83,7 +83,7 @@ def store_new_requests(batch: DataFrame, batch_id: int, table: str) -> None:
     new.write.mode("overwrite").partitionBy("received_day").parquet(os.path.join(table, f"batch={batch_id}"))
 
 
-def _request_stream(spark: SparkSession, source: str, file_glob: str | None,
+def request_stream(spark: SparkSession, source: str, file_glob: str | None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
@@ -96,7 +96,7 @@ def _request_stream(spark: SparkSession, source: str, file_glob: str | None,
 def start_requests_per_day(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
                            file_glob: str | None = None):
     """Store every request once, for ``requests_per_day``; a restart goes on where the last run stopped."""
-    stream = _request_stream(spark, source, file_glob)
+    stream = request_stream(spark, source, file_glob)
     table = os.path.join(out_dir, "counted_requests")
     writer = (
         stream.writeStream
@@ -319,7 +319,7 @@ def apply_requests_stream(spark: SparkSession, source: str, masters: Masters, ou
                           compact_every: int = COMPACT_EVERY):
     """Start applying form entries from Parquet files in the folder ``source``. A micro-batch
     takes at most ``max_files_per_trigger`` new files, which bounds its per-patient windows."""
-    stream = _request_stream(spark, source, file_glob, max_files_per_trigger)
+    stream = request_stream(spark, source, file_glob, max_files_per_trigger)
     writer = (
         stream.writeStream
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "apply_requests"))
