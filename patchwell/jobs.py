@@ -1,8 +1,9 @@
 """Ready-to-run jobs: each reads the tables of one folder and returns its result DataFrame.
 
 Every function takes ``(spark, tables_dir)``. Jobs that apply corrections write their staging
-rows, reports and master snapshots into a new folder under the session's shared work folder
-(``spark.patchwell.workDir``, else below ``spark.checkpoint.dir``) and return what they wrote.
+rows, reports and master snapshots under the session's shared work folder (``spark.patchwell.workDir``,
+else below ``spark.checkpoint.dir``) and return what they wrote. Each has a fixed place there, in which a
+complete run replaces the last one.
 Inputs are never modified.
 """
 
@@ -26,9 +27,16 @@ from patchwell.operators.reports import (
 from patchwell.plans import backlog
 from patchwell.plans import files as file_plans
 from patchwell.plans.run import apply_upload_file as run_upload_file
-from patchwell.session import fixed_dir, new_run_dir
+from patchwell.plans.run import stage_batch
+from patchwell.session import checkpoint_dir, fixed_dir, new_folder, new_run_dir
 from patchwell.sources import upload_lines as loader
-from patchwell.sources.sinks import QUARANTINE_SCHEMA, add_missing_columns, replace_table, write_correction_files
+from patchwell.sources.sinks import (
+    QUARANTINE_SCHEMA,
+    add_missing_columns,
+    publish,
+    replace_table,
+    write_correction_files,
+)
 from patchwell.sources.tables import masters_state, read_masters, read_table
 
 CFG = RunConfig()
@@ -202,12 +210,35 @@ def correction_outcomes_by_uploader(spark: SparkSession, tables_dir: str) -> Dat
 
 # ------------------------------------------------------------------ one file's run
 
+def _place(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The fixed folder of a job's results on these masters; ``sinks.published`` lists those that count."""
+    return fixed_dir(spark, f"{name}-{masters_state(spark, tables_dir)}")
+
+
 def _apply_first_file(spark: SparkSession, tables_dir: str, name: str, **options):
-    files = _files(spark, tables_dir)
-    file_id = file_plans.first_upload(files)
-    masters = read_masters(spark, tables_dir)
-    return run_upload_file(spark, _lines(spark, tables_dir), file_id, masters, CFG,
-                           out_dir=new_run_dir(spark, name), **options)
+    """Run the earliest file; its tables replace those of the job's last run once all are written."""
+    file_id = file_plans.first_upload(_files(spark, tables_dir))
+    place = _place(spark, tables_dir, name)
+    result = run_upload_file(spark, _lines(spark, tables_dir), file_id, read_masters(spark, tables_dir), CFG,
+                             out_dir=new_folder(place), **options)
+    publish(spark, place, result.out_dir)
+    return result
+
+
+def _first_file_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows of the earliest file's run, without applying them."""
+    lines = _lines(spark, tables_dir).filter(F.col("file_id") == F.lit(file_plans.first_upload(_files(spark, tables_dir))))
+    checkpoint_dir(spark)
+    return stage_batch(loader.accepted_rows(loader.parse_lines(lines, CFG)), read_masters(spark, tables_dir), CFG).checkpoint()
+
+
+def _new_snapshot(spark: SparkSession, tables_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Write one table as a new snapshot, which replaces the job's last one when it is complete."""
+    place = _place(spark, tables_dir, name)
+    folder = new_folder(place)
+    stored = replace_table(table, folder)
+    publish(spark, place, folder)
+    return stored
 
 
 def apply_upload_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +248,8 @@ def apply_upload_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def version_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phone attribute table after applying the earliest uploaded file."""
-    after = _apply_first_file(spark, tables_dir, "version_phones").masters.attributes
+    after = _new_snapshot(spark, tables_dir, "version_phones", versioning.version_phones(
+        read_table(spark, tables_dir, "person_attribute"), _first_file_staging(spark, tables_dir), CFG))
     leading = ["person_attribute_id", "person_id", "value", "person_attribute_type_id", "creator",
                "date_created", "changed_by", "date_changed", "voided", "voided_by", "date_voided",
                "uuid", "void_reason"]
@@ -227,19 +259,25 @@ def version_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overwrite_birthdates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The person table after applying the earliest uploaded file."""
-    return _apply_first_file(spark, tables_dir, "overwrite_birthdates").masters.persons
+    return _new_snapshot(spark, tables_dir, "overwrite_birthdates", versioning.overwrite_birthdates(
+        read_table(spark, tables_dir, "person"), _first_file_staging(spark, tables_dir), CFG))
+
+
+def _version_addresses(spark: SparkSession, tables_dir: str, name: str, locality: str) -> DataFrame:
+    defaults = versioning.default_locality(read_table(spark, tables_dir, "facility"), CFG)
+    return _new_snapshot(spark, tables_dir, name, versioning.version_addresses(
+        read_table(spark, tables_dir, "person_address"), _first_file_staging(spark, tables_dir), defaults, CFG, locality))
 
 
 def version_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The address table after applying the earliest uploaded file, locality as written."""
-    return _apply_first_file(spark, tables_dir, "version_addresses").masters.addresses
+    return _version_addresses(spark, tables_dir, "version_addresses", "as_written")
 
 
 def version_addresses_carry_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses appended when the old locality is carried forward: one per success."""
-    result = _apply_first_file(spark, tables_dir, "version_addresses_carry_forward",
-                               locality="carry_forward")
-    return result.masters.addresses.filter(F.col("date_created") == versioning.run_ts(CFG)).filter(
+    after = _version_addresses(spark, tables_dir, "version_addresses_carry_forward", "carry_forward")
+    return after.filter(F.col("date_created") == versioning.run_ts(CFG)).filter(
         F.col("person_address_id").isNull()
     ).select("person_id", "address2", "city_village", "state_province", "country", "preferred", "voided")
 
@@ -264,7 +302,7 @@ def run_detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts and outcomes per field of the earliest file's run: always three rows."""
-    return _apply_first_file(spark, tables_dir, "run_summary_by_field").summary
+    return summary_by_field(_first_file_staging(spark, tables_dir))
 
 
 def rerun_batch_is_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -577,7 +615,7 @@ def _apply_backlog(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame
     The folder belongs to the master tables as they are: files that are added later are applied on what is
     there, while changed masters start anew.
     """
-    root = fixed_dir(spark, f"uploads-{masters_state(spark, tables_dir)}")
+    root = _place(spark, tables_dir, "uploads")
     return root, backlog.apply_backlog(spark, _lines(spark, tables_dir), _files(spark, tables_dir), read_masters(spark, tables_dir), root, CFG)
 
 

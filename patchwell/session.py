@@ -81,3 +81,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def fixed_dir(spark: SparkSession, name: str) -> str:
     """The folder that every run of one job uses, so that it finds what earlier ones stored."""
     return os.path.join(work_dir(spark), name)
+
+
+def new_folder(place: str) -> str:
+    """A folder below ``place`` that no earlier run used."""
+    return os.path.join(place, f"run-{_uuid.uuid4().hex[:12]}")

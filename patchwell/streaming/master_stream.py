@@ -9,7 +9,6 @@ so batches should be few and large; ``manual_stream`` judges requests without wr
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from patchwell.config import RunConfig
 from patchwell.operators.joins import fits, restrict_to_keys
 from patchwell.plans import backlog
-from patchwell.session import checkpoint_dir
+from patchwell.session import checkpoint_dir, new_folder
 from patchwell.sources import sinks
 from patchwell.sources.form_entries import distinct_requests, parse_form_entries
 from patchwell.sources.tables import Masters
@@ -39,7 +38,7 @@ def apply_requests(batch: DataFrame, masters: Masters, root: str, cfg: RunConfig
     fresh = parse_form_entries(distinct_requests(batch).join(known, "request_id", "left_anti")).checkpoint()
     if fresh.isEmpty():
         return
-    run = os.path.join(root, f"run-{uuid.uuid4().hex[:12]}")
+    run = new_folder(root)
     before = backlog.current_masters(spark, masters, root)
     lines = fresh.where("reject_reason is null").select(
         F.col("request_id").alias("file_id"), F.lit(1).alias("line_no"), "art_id", "new_phone", "new_address", "new_birthdate",

@@ -100,3 +100,19 @@ def test_no_files(spark):
     root = tempfile.mkdtemp(prefix="backlog-")
     none = backlog.apply_backlog(spark, spark.createDataFrame([], LINES), spark.createDataFrame([], FILES), _masters(spark), root)
     assert none.count() == 0 and backlog.saved_reports(spark, root).count() == 0
+
+
+def test_a_failed_run_keeps_the_last_result(spark, monkeypatch):
+    from patchwell import jobs
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.001")
+    place = jobs._place(spark, tables, "apply_upload_file")
+    before = len(sinks.published(spark, place))
+    first, second = (jobs.apply_upload_file(spark, tables).inputFiles()[0] for _ in range(2))
+    runs = sinks.published(spark, place)
+    assert len(runs) == before + 2 and runs[-1] in second and runs[-1] not in first
+    monkeypatch.setattr(sinks, "write_snapshot", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.apply_upload_file(spark, tables)
+    assert sinks.published(spark, place) == runs
