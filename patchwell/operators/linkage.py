@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from patchwell.config import RunConfig
 from patchwell.functions.text import address_text, text_key, trim_spaces
+from patchwell.operators.joins import fits, left_lookup
 from patchwell.session import checkpoint_dir
 
 # Street-type words and their abbreviations, as they are written in the address data.
@@ -23,11 +24,11 @@ STREET_ABBREVIATIONS = {
 
 
 def address_match_key(text: Column) -> Column:
-    """Spelling-tolerant key of an address: lower case, accents dropped, punctuation and runs of
-    spaces collapsed, street words abbreviated."""
+    """Spelling-tolerant key of an address: lower case, Latin accents dropped, everything but letters
+    and digits of any script collapsed to spaces, street words abbreviated."""
     t = F.lower(text)
     t = F.translate(t, "àáâãäåèéêëìíîïòóôõöùúûüñçýÿ", "aaaaaaeeeeiiiiooooouuuuncyy")
-    t = F.regexp_replace(t, r"[^a-z0-9]+", " ")
+    t = F.regexp_replace(t, r"[^\p{L}\p{M}\p{N}]+", " ")
     for word, short in STREET_ABBREVIATIONS.items():
         t = F.regexp_replace(t, rf"\b{word}\b", short)
     return F.trim(F.regexp_replace(t, " +", " "))
@@ -88,12 +89,17 @@ def linked_person_groups(attributes: DataFrame, identifiers: DataFrame,
 
 
 def near_duplicate_addresses(addresses: DataFrame) -> DataFrame:
-    """Address texts that differ only by case, accents, punctuation, spacing or street-word
-    abbreviation. One row per match key with two or more distinct texts: how many texts, rows
-    and persons share it, whether the variants stay within one person, and two example texts."""
+    """Address texts that differ only by case, accents, punctuation, spacing, street-word
+    abbreviation or one letter of a long word. One row per group of two or more distinct texts,
+    under its least match key: how many texts, rows and persons share it, whether the variants stay within one person, and two example texts."""
     rows = addresses.select("person_id", address_text().alias("text")).filter(
         F.col("text").isNotNull() & (trim_spaces("text") != ""))
-    keyed = rows.withColumn("address_key", address_match_key(F.col("text")))
+    keyed = rows.withColumn("_key", address_match_key(F.col("text"))).filter(F.col("_key") != "")
+    checkpoint_dir(addresses.sparkSession)
+    links = typing_error_links(keyed.select("_key").distinct()).checkpoint()
+    groups = connected_components(links.select(F.col("_key").alias("person_id"), "node")).toDF("_key", "_group")
+    keyed = left_lookup(keyed, groups, ["_key"], fits(groups, RunConfig().broadcast_max_rows)) \
+        .withColumn("address_key", F.coalesce("_group", "_key"))
     return (
         keyed.groupBy("address_key")
         .agg(
@@ -109,6 +115,33 @@ def near_duplicate_addresses(addresses: DataFrame) -> DataFrame:
     )
 
 
+#: Names of fewer letters are taken for different ones when a letter differs.
+LEAST_NAME_LETTERS = 6
+
+
+def typing_error_links(keys: DataFrame) -> DataFrame:
+    """``(_key, node)``: address keys that share a node differ by one letter of one long word.
+
+    Each long word is indexed with every letter left out in turn. Words that are equal without their n-th
+    letter differ in it only; a word that equals a longer one without a letter lacks that letter. Numbers
+    and all other words must be equal, so keys meet without being compared in pairs.
+    """
+    words = F.split("_key", " ")
+    slots = keys.select("_key", words.alias("_words"), F.posexplode(words).alias("_slot", "_word")).filter(
+        (F.length("_word") >= LEAST_NAME_LETTERS) & ~F.col("_word").rlike(r"\p{N}"))
+    rest = F.array_join(F.transform("_words", lambda w, i: F.when(i == F.col("_slot"), "*").otherwise(w)), " ")
+    size = F.length("_word")
+    places = F.transform(F.sequence(F.lit(1), size), lambda i: F.struct(
+        i.alias("place"), F.concat(F.substring("_word", F.lit(1), i - 1), F.substring("_word", i + 1, size)).alias("text")))
+    whole = F.array(F.struct(F.lit(0).alias("place"), F.col("_word").alias("text")))
+    rows = slots.select("_key", rest.alias("_rest"), F.inline(F.concat(places, whole)))
+    changed = rows.filter("place > 0").select("_key", F.concat_ws("|", "_rest", "place", "text").alias("node"), F.lit(True).alias("_meets"))
+    missing = rows.select("_key", F.concat_ws("|", "_rest", "text").alias("node"), (F.col("place") == 0).alias("_meets"))
+    links = changed.unionByName(missing).groupBy("node", "_key").agg(F.bool_or("_meets").alias("_meets"))
+    shared = links.groupBy("node").agg(F.count(F.lit(1)).alias("_n"), F.bool_or("_meets").alias("_any")).filter("_n > 1 and _any")
+    return links.join(shared, "node", "left_semi").select("_key", "node")
+
+
 # Weights of the evidence that two persons are one patient.
 DUPLICATE_WEIGHTS = {"treatment_number": 0.4, "phone": 0.3, "address": 0.2, "birthdate": 0.1}
 

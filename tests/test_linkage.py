@@ -39,3 +39,17 @@ def test_address_keys_group_spelling_variants_only(spark):
     assert len(rows) == 1
     assert rows[0].address_key == "12 mill st" and rows[0].variants == 3 and rows[0].persons == 2
     assert rows[0].scope == "across persons"
+
+
+def test_typing_errors_meet_and_short_names_stay_apart(spark):
+    # Made-up addresses: each group is one place, written by several people.
+    groups = [["14 Tariri Lane", "14 Tarirri Ln.", "14 Tarimi Lane", "14 TARRI LANE, ", "14 tariri  lane"],
+              ["14 Nava Lane"], ["14 Naba Lane"], ["15 Tariri Lane"], ["14 Tariri Road"],
+              ["улица Ленина 5", "Улица Ленина, 5"], ["شارع النيل 5"], ["-", "..."], [""]]
+    texts = [t for g in groups for t in g]
+    addrs = spark.createDataFrame(
+        [(i, i, 1, None, t, None, None, None, None, 1, OLD, None, None, 0, None, None, f"x{i}")
+         for i, t in enumerate(texts)], ADDR)
+    got = {r.address_key: r.variants for r in near_duplicate_addresses(addrs).collect()}
+    # "tarri" has five letters, too few to be taken for a slip
+    assert got == {"14 tarimi ln": 4, "улица ленина 5": 2}
