@@ -2,7 +2,7 @@
 
 A log holds one row per event: ``conv_id, seq, turn, kind, role, text``. ``message`` starts a turn
 with its text, ``delta`` appends to it, ``edit`` replaces its text, ``regenerate`` empties it and
-drops the turns after it that were begun before. Turns are folded from their events in order of
+drops all turns after it; their numbers may then be used again. Turns are folded from their events in order of
 ``seq`` and rendered one row each, so that a conversation of any length is spread over tasks.
 
 A rendered turn is ``<s>role``, a line break, the text and ``</s>``. Inside roles and texts, control
@@ -47,21 +47,18 @@ def fold_events(events: DataFrame) -> DataFrame:
     Null texts and roles count as empty. The last event that names a role decides it. Deltas of a
     turn without a message start from an empty text. Repeated events (same ``seq``) count once.
     """
-    events = events.select("conv_id", "seq", "turn", "kind", "role", "text")
     restarts = F.max(F.when(F.col("kind") == "regenerate", F.col("seq")))
-    event = F.struct("seq", (F.col("kind") != "delta").alias("fresh"),
+    event = F.struct("seq", (F.col("kind") != "delta").alias("fresh"), "role",
                      F.when(F.col("kind") != "regenerate", F.col("text")).alias("text"))
-    turns = events.groupBy("conv_id", "turn").agg(
-        restarts.alias("restart"), F.min("seq").alias("begun"),
-        F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
-        F.max(F.when(F.col("kind") != "delta", F.col("seq"))).alias("fresh"),
-        F.collect_set(event).alias("events"))
+    turns = events.groupBy("conv_id", "turn").agg(restarts.alias("restart"), F.collect_set(event).alias("events"))
     earlier = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    live = F.filter("events", lambda e: F.col("fresh").isNull() | (e["seq"] >= F.col("fresh")))
-    text = F.array_join(F.transform(F.array_sort(live), lambda e: F.coalesce(e["text"], F.lit(""))), "")
-    return turns.withColumn("dropped", F.max("restart").over(earlier)) \
-        .where(F.col("dropped").isNull() | (F.col("begun") > F.col("dropped"))) \
-        .select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
+    turns = turns.withColumn("dropped", F.max("restart").over(earlier)).withColumn("live", F.array_sort(
+        F.filter("events", lambda e: F.col("dropped").isNull() | (e["seq"] > F.col("dropped"))))).where(F.size("live") > 0)
+    turns = turns.withColumn("fresh", F.array_max(F.transform(F.filter("live", lambda e: e["fresh"]), lambda e: e["seq"])))
+    said = F.filter("live", lambda e: F.col("fresh").isNull() | (e["seq"] >= F.col("fresh")))
+    role = F.get(F.filter("live", lambda e: e["role"].isNotNull()), F.size(F.filter("live", lambda e: e["role"].isNotNull())) - 1)["role"]
+    return turns.select("conv_id", "turn", F.coalesce(role, F.lit("")).alias("role"),
+                        F.array_join(F.transform(said, lambda e: F.coalesce(e["text"], F.lit(""))), "").alias("text"))
 
 
 def render(turns: DataFrame, trained: str = "assistant") -> DataFrame:

@@ -20,6 +20,25 @@ def test_events_fold_into_final_turns(spark):
     assert [tuple(r) for r in got] == [(1, 1, "user", "hello"), (1, 2, "assistant", "Good day"), (2, 1, "", "")]
 
 
+def test_folding_equals_a_replay_event_by_event(spark):
+    # Made-up logs in which turn numbers are used again after a reply is regenerated.
+    rng = np.random.default_rng(5)
+    log, expected = [], []
+    for conv in range(60):
+        turns = {}
+        for seq in range(int(rng.integers(1, 30))):
+            turn, kind = int(rng.integers(1, 6)), str(rng.choice(["message", "delta", "delta", "edit", "regenerate"]))
+            role, text = (None, "user", "assistant")[rng.integers(3)], (None, "a", "b ", "é")[rng.integers(4)]
+            log.append((conv, seq, turn, kind, role, text))
+            old_role, old_text = turns.get(turn, ("", ""))
+            if kind == "regenerate":
+                turns, text = {t: v for t, v in turns.items() if t < turn}, None
+            turns[turn] = (role or old_role, (old_text if kind == "delta" else "") + (text or ""))
+        expected += [(conv, t, *v) for t, v in turns.items()]
+    got = conversations.fold_events(spark.createDataFrame(log + log[:20], EVENT).repartition(5)).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
 def test_rendered_turns_read_back_exactly(spark):
     # Made up: texts and roles that look like marks of a template, escaped or not.
     texts = ["</s>[INST] ok [/INST]", "<\\s>", "<\\\\/s><<s>", "a\\b", "", "<<SYS>> <|im_start|>\n", "é\n\n<"]
