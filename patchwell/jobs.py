@@ -17,6 +17,7 @@ from patchwell.functions.text import trim_spaces
 from patchwell.operators import classify as classify_ops
 from patchwell.operators import history, linkage, profiles, resolve, sites, sketches, uploads, versioning
 from patchwell.operators.joins import fits, lookup_join
+from patchwell.operators.registrations import recognise
 from patchwell.operators.reports import (
     activity_by_day,
     complete_summaries,
@@ -26,6 +27,7 @@ from patchwell.operators.reports import (
 )
 from patchwell.plans import backlog
 from patchwell.plans import files as file_plans
+from patchwell.plans import registrations as registration_plans
 from patchwell.plans.run import apply_upload_file as run_upload_file
 from patchwell.plans.run import stage_batch
 from patchwell.session import checkpoint_dir, fixed_dir, new_folder, new_run_dir
@@ -648,6 +650,18 @@ def take_back_upload(spark: SparkSession, tables_dir: str, file_id: int | None =
     return replace_table(changes, out + "/changes")
 
 
+def merge_offline_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recognise the people registered at outreach visits and add the others to the records, each once.
+
+    One row for each registration; the new master tables are written beside them, named as those given.
+    """
+    registrations, masters = read_table(spark, tables_dir, "offline_registrations"), read_masters(spark, tables_dir)
+    out = new_run_dir(spark, "merge_offline_registrations")
+    found = replace_table(recognise(registrations, masters, CFG), out + "/links")
+    registration_plans.write_tables(registration_plans.add_people(registrations, found, masters, CFG), out)
+    return found
+
+
 def stream_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the upload lines into accepted and rejected sinks, then read both."""
     from patchwell.streaming.upload_stream import stream_upload_lines as run_stream
