@@ -72,20 +72,25 @@ def words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, hashes
 
 
+#: Lengths of word stems. Words as long as one of the last two are their own stem, so that longer forms meet them.
 PREFIXES = (4, 5, 6)
+#: The two low bits of a feature tell a word (0) from a stem of the first, second and third length.
+KIND = U(3)
 LETTER = np.array([chr(c).isalpha() for c in range(0x3000)])
 
 
 def stem_features(text: str) -> np.ndarray:
-    """Hashes of a text's words and of their first 4, 5 and 6 letters, ignoring case."""
+    """Hashes of a text's words, also without a final s, and of their first 4, 5 and 6 letters, ignoring case."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
     letter = np.zeros(len(points) + 2, dtype=bool)
     letter[1:-1] = LETTER[np.minimum(points, 0x2FFF)] | (points >= 0x3000)
     edges = np.flatnonzero(letter[1:] != letter[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums, inverse = prefix_hashes(points.astype(U) + U(1))
-    found = [(sums[ends] - sums[starts]) * inverse[starts]]
-    for n in PREFIXES:
-        stem = starts[ends - starts > n]
-        found.append((sums[stem + n] - sums[stem]) * inverse[stem] + U(n))
-    return mixed(np.concatenate(found))
+    many = (ends - starts > 3) & (points[ends - 1] == ord("s"))
+    starts_of_words, ends_of_words = np.concatenate([starts, starts[many]]), np.concatenate([ends, ends[many] - 1])
+    found = [mixed((sums[ends_of_words] - sums[starts_of_words]) * inverse[starts_of_words]) & ~KIND]
+    for kind, n in enumerate(PREFIXES, 1):
+        stem = starts[ends - starts > n - (kind > 1)]
+        found.append(mixed((sums[stem + n] - sums[stem]) * inverse[stem] + U(n)) & ~KIND | U(kind))
+    return np.concatenate(found)

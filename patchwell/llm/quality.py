@@ -42,7 +42,7 @@ def with_votes(docs: DataFrame) -> DataFrame:
         "_kinds": F.size(F.array_distinct("words"))})
     n, mean = F.col("_n"), F.col("_length") / F.greatest("_n", F.lit(1))
     faults = [F.col("_marks") > 0.3 * n, F.col("_letters") < 0.6 * n, F.col("_again") > 0.2 * n,
-              (F.col("_kinds") < 0.2 * n) & (n < 2000), (mean > 20) | (n == 0), F.col("_capitals") > 0.3 * n]
+              F.col("_kinds") < F.least(0.2 * n, 2 * F.sqrt(n)), (mean > 20) | (n == 0), F.col("_capitals") > 0.3 * n]
     prose = F.when(F.col("_stops").between(0.01 * n, 0.4 * n), 1).when((n >= 30) & (F.col("_stops") == 0), 0).otherwise(2)
     votes = F.array(*map(_fault, faults), prose.cast("int"))
     return rows.withColumn("votes", votes).drop("_n", "_length", "_marks", "_letters", "_stops", "_capitals", "_again", "_kinds")

@@ -28,8 +28,13 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou", "€": "e", "£": "l"}
 SPACED = re.compile(r"[^\W_](?:[ ._\-*][^\W_]){2,}(?![^\W_])")
 REPEATED = re.compile(r"(.)\1+", re.DOTALL)
-#: Repeated characters of a word that are read both once and twice; with more, the likeliest reading counts.
+#: What ends a word for certain: neither a letter, nor a sign for one, nor a filler.
+APART = re.compile(r"[^\w ._\-" + re.escape("".join(LOOKALIKES)) + "]+")
+#: Repeated characters of a word that are read once and twice in every combination; with more, all of them
+#: are read once, all twice, and each as is likeliest.
 MOST_REPEATED = 4
+#: Letters of the longest word that is looked for before signs at the end of a stretch.
+LONGEST_WORD = 40
 SYMBOLS = 64
 #: Costs, as negative log-likelihoods, of writing a sign for a letter, a filler, and a letter again.
 SIGN_COST, FILLER_COST, REPEAT_COST = 1.0, 0.1, 0.7
@@ -113,6 +118,15 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log((counts + 5 * backed) / (counts.sum(axis=2, keepdims=True) + 5))
 
 
+def _spelled(last: tuple | None, most: int | None) -> str:
+    """The letters up to ``last``; with ``most``, only those of its word, or none if it has more."""
+    letters = []
+    while last and not (most and (last[1] == " " or len(letters) > most)):
+        letters.append(last[1])
+        last = last[0]
+    return "" if most and len(letters) > most else "".join(reversed(letters))
+
+
 class Restorer:
     """Restores hidden words under a character model."""
 
@@ -123,50 +137,57 @@ class Restorer:
     def __reduce__(self):
         return Restorer, (self.table,)
 
-    def _decode(self, seen: str, repeats: bool) -> set[str]:
+    def _decode(self, seen: str, repeats: bool = False, gaps: bool = False) -> set[str]:
         """The likeliest letters behind a stretch of lower-case letters, signs and fillers.
 
         Anything but letters at its end may also be left out, so there is one reading for each end.
-        With ``repeats``, a character like the one before may stand for nothing.
+        With ``repeats``, a character like the one before may stand for nothing; with ``gaps``, a filler
+        may stand between two words.
         """
-        paths, found = {(0, 0): (0.0, "")}, set()
+        # A path is its cost and its last letter, which refers to the one before.
+        paths, found = {(0, 0): (0.0, None)}, set()
         least = max((i for i, c in enumerate(seen) if c.isalpha()), default=0)
         for i, c in enumerate(seen):
-            steps: dict[tuple[int, int], tuple[float, str]] = {}
+            steps: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             letters = c if c.isalpha() else LOOKALIKES.get(c, "")
             cost = 0.0 if c.isalpha() else SIGN_COST
             for (a, b), (loss, out) in paths.items():
                 if not letters or c == "*":
                     if loss + FILLER_COST < steps.get((a, b), (1e9,))[0]:
                         steps[a, b] = (loss + FILLER_COST, out)
+                    new = loss + FILLER_COST - self.model[a][b][0]
+                    if gaps and b and new < steps.get((b, 0), (1e9,))[0]:
+                        steps[b, 0] = (new, (out, " "))
                 if repeats and i and c == seen[i - 1] and loss + REPEAT_COST < steps.get((a, b), (1e9,))[0]:
                     steps[a, b] = (loss + REPEAT_COST, out)
                 for letter in letters:
                     s = int(_SYMBOL[min(ord(letter), 0x24F)])
                     new = loss + cost - self.model[a][b][s]
                     if new < steps.get((b, s), (1e9,))[0]:
-                        steps[b, s] = (new, out + letter)
+                        steps[b, s] = (new, (out, letter))
             paths = steps
-            if i >= least and not seen[:i + 1].isdigit():
-                found.add(min((loss - self.model[a][b][0], out) for (a, b), (loss, out) in paths.items())[1])
+            if i >= least and not (i < 20 and seen[:i + 1].isdigit()):
+                best = min(paths, key=lambda ab: paths[ab][0] - self.model[ab[0]][ab[1]][0])
+                found.add(_spelled(paths[best][1], None if i == len(seen) - 1 else LONGEST_WORD))
         return found
 
     def _readings(self, word: str) -> str:
         """All readings of a suspicious word, with spaces between them."""
         found = set()
-        for i in range(0, len(word), 64):
-            part = word[i:i + 64]
+        for part in APART.split(word):
             pieces = REPEATED.split(part)
             repeated = pieces[1::2]
             if len(repeated) <= MOST_REPEATED:
                 choices = product(*((c, c + c) for c in repeated))
             else:
-                choices = [repeated]
-                found |= self._decode(part, True)
+                choices = [repeated, [c + c for c in repeated]]
+                found |= self._decode(part, repeats=True)
             for choice in choices:
                 pieces[1::2] = choice
                 seen = "".join(pieces)
-                found |= {seen} if seen.isalpha() else self._decode(seen, False)
+                found |= {seen} if seen.isalpha() else self._decode(seen)
+                if any(c in " ._-" for c in seen):
+                    found |= self._decode(seen, gaps=True)
         return " ".join(sorted(found))
 
     def restore(self, text: str) -> str:
@@ -211,7 +232,9 @@ def learn(docs: DataFrame, labels: DataFrame, restorer: Restorer) -> dict[int, f
     for i, text in enumerate(texts):
         for place in text:
             holders.setdefault(place, []).append(i)
-    support = found.column("hits").to_numpy().astype(np.float64) + surety / 2
+    # Of features that tell the same texts, the longest stem counts, as it also meets a word's longer forms.
+    preferred = np.array([2, 1, 3, 4])[telling & 3] if len(telling) else 0
+    support = found.column("hits").to_numpy().astype(np.float64) + surety / 2 + preferred * 1e-6
     model = {}
     while len(support) and support.max() >= LEAST_SUPPORT:
         best = int(support.argmax())

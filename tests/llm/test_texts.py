@@ -125,6 +125,28 @@ def test_words_hidden_at_their_end_or_by_doubled_letters_are_scored(spark):
     assert [w for w in clean if got[f"he was {w} until evening"]] == []
 
 
+def test_inflected_words_and_words_among_other_letters_are_scored(spark):
+    # Made-up texts with an insult, plain to learn from, then inflected or hidden among other words.
+    rng = np.random.default_rng(8)
+    plain = "he is a kind man and we walked as a group along the river until evening came over this old town".split()
+    texts = [" ".join([*rng.choice(plain, 30), "idiot" if i % 10 == 0 else "town", *rng.choice(plain, 5)]) for i in range(400)]
+    hidden = ["he is a i d i o t", "such idiots", "an idiotic man", "iiddiioottss", "t h i s m a n i s a k i n d o l d i d i o t a n d w e w a l k e d a l o n g t h e r i v e r",
+              "river,town,man," * 4 + "1d10t," + "town,river," * 4, "such 1d10ts"]
+    clean = ["he is a k i n d man", "t h i s o l d t o w n", "this idiom", "river,t0wn," * 30, "town!$" * 5000, "a-b" * 5000, ""]
+    docs = spark.createDataFrame(list(enumerate(texts + hidden + clean)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["score"] >= 0.5 for r in toxicity.toxicity_scores(docs, labels).collect()}
+    assert [w for i, w in enumerate(hidden, 400) if not got[i]] == []
+    assert [w[:40] for i, w in enumerate(clean, 400 + len(hidden)) if got[i]] == []
+
+
+def test_long_texts_of_few_words_are_poor(spark):
+    # Made-up texts of 3,000 words: one with ten different words, one with a thousand.
+    docs = spark.createDataFrame([(k, " ".join(f"w{i * 7 % k}" for i in range(3000))) for k in (10, 1000)], "doc_id long, text string")
+    votes = {r["doc_id"]: r["votes"][3] for r in quality.with_votes(docs).collect()}
+    assert votes[10] == 0 and votes[1000] != 0
+
+
 def test_junk_scores_below_prose(spark):
     # Made-up prose and junk.
     rng = np.random.default_rng(6)
