@@ -34,6 +34,13 @@ def test_requests_delivered_late_and_again_count_once(spark):
     assert got == {day.date(): 1, old.date(): 2}
 
 
+def test_requests_of_a_table_in_several_files_are_counted(spark):
+    tables, day = tempfile.mkdtemp(prefix="tables-"), dt.datetime(2025, 3, 20, 9)
+    rows = spark.createDataFrame([request(n, day, day) for n in range(6)], REQUEST_SCHEMA)
+    rows.repartition(3).write.parquet(f"{tables}/manual_updates.parquet")
+    assert [tuple(r) for r in jobs.manual_updates_per_day(spark, tables).collect()] == [(day.date(), 53, 6)]
+
+
 def test_late_file_is_applied_and_none_twice(spark):
     header = "art_id,new_phone,new_address,new_birthdate"
     lines = spark.createDataFrame([(f, n, text) for f in (1, 2, 3) for n, text in (
