@@ -41,6 +41,15 @@ def test_requests_of_a_table_in_several_files_are_counted(spark):
     assert [tuple(r) for r in jobs.manual_updates_per_day(spark, tables).collect()] == [(day.date(), 53, 6)]
 
 
+def test_lines_of_a_table_in_several_files_are_streamed(spark):
+    tables = tempfile.mkdtemp(prefix="tables-")
+    texts = ["art_id,new_phone,new_address,new_birthdate", "PX1,09100000001,,", "PX2,,,no date", "PX3,,12 Mill Road,"]
+    lines = spark.createDataFrame([(1, n, text) for n, text in enumerate(texts, 1)], "file_id long, line_no int, line string")
+    lines.repartition(3).write.parquet(f"{tables}/upload_lines.parquet")
+    got = {r["line_no"]: r["reject_reason"] is None for r in jobs.stream_upload_lines(spark, tables).collect()}
+    assert got == {2: True, 3: False, 4: True}
+
+
 def test_late_file_is_applied_and_none_twice(spark):
     header = "art_id,new_phone,new_address,new_birthdate"
     lines = spark.createDataFrame([(f, n, text) for f in (1, 2, 3) for n, text in (
