@@ -8,16 +8,21 @@ successive code points therefore share a fingerprint entry.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 GRAM = 16
 WINDOW = 32
 SLICE = 1 << 20
+#: Rows whose texts and fingerprints a task holds as Python objects at once.
+ROWS = 256
 ENTRY = np.dtype([("hash", "<u4"), ("position", "<u4")])
 
 
@@ -94,3 +99,37 @@ def fingerprint(text: Column | str) -> Column:
 def fingerprint_likeness(a: Column | str, b: Column | str) -> Column:
     """Estimated likeness, 0 to 1, of the texts behind two non-null fingerprints."""
     return _likeness(F.col(a) if isinstance(a, str) else a, F.col(b) if isinstance(b, str) else b)
+
+
+def _compared(batches: Iterable[pa.RecordBatch], text: str, others: list[str]) -> Iterator[pa.RecordBatch]:
+    # rows in sequence often have a text in common
+    fingerprinted = lru_cache(maxsize=2)(lambda t: winnow(t or ""))
+    for batch in batches:
+        for begin in range(0, batch.num_rows, ROWS):
+            part = batch.slice(begin, ROWS)
+            columns = {name: part.column(name) for name in part.schema.names if name not in (text, *others)}
+            prints, near = {name: [] for name in (text, *others)}, {name: [] for name in others}
+            for row in zip(*(part.column(name) for name in (text, *others))):
+                own = fingerprinted(row[0].as_py())
+                prints[text].append(encoded(own))
+                for name, value in zip(others, row[1:]):
+                    other = fingerprinted(value.as_py())
+                    prints[name].append(encoded(other))
+                    near[name].append(likeness(own, other))
+            columns |= {f"{name}_fingerprint": pa.array(found, pa.string()) for name, found in prints.items()}
+            columns |= {f"near_{name}": pa.array(found, pa.float64()) for name, found in near.items()}
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def compare_fingerprints(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Replace texts by their fingerprints, and add how like each of ``others`` is to ``text``.
+
+    The texts ``a`` and ``b`` become ``a_fingerprint``, ``b_fingerprint`` and, for each of ``others``, ``near_b``.
+    All texts of a row are read in one pass, a few rows at a time, so that a task needs little memory.
+    """
+    schema = StructType([f for f in rows.schema.fields if f.name not in (text, *others)])
+    for name in (text, *others):
+        schema = schema.add(f"{name}_fingerprint", StringType())
+    for name in others:
+        schema = schema.add(f"near_{name}", DoubleType())
+    return rows.mapInArrow(lambda batches: _compared(batches, text, others), schema)

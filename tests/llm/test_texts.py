@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from patchwell.llm import conversations, quality, toxicity, url_filter, winnowing
@@ -60,6 +61,18 @@ def test_shared_passages_share_a_fingerprint():
         assert set(a["hash"]) & set(b["hash"])
 
 
+def test_fingerprints_are_compared_a_few_rows_at_a_time(spark):
+    texts = [None, "", "ab", "".join(map(str, range(100))), "".join(map(str, range(1000)))]
+    rows = [(i, texts[i % 5], texts[i // 5 % 5]) for i in range(600)]
+    got = winnowing.compare_fingerprints(spark.createDataFrame(rows, "id long, a string, b string"), "a", ["b"])
+    one_by_one = spark.createDataFrame(rows, "id long, a string, b string").select(
+        "id", winnowing.fingerprint("a").alias("a"), winnowing.fingerprint("b").alias("b")) \
+        .select("id", "a", "b", winnowing.fingerprint_likeness("a", "b"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, one_by_one.collect()))
+    batch = pa.RecordBatch.from_pylist([dict(zip("iab", row)) for row in rows])
+    assert [part.num_rows for part in winnowing._compared([batch], "a", ["b"])] == [256, 256, 88]
+
+
 def test_winnowing_keeps_the_rightmost_least_hash():
     text = "ab" * 60 + "xyz"
     hashes = winnowing.gram_hashes(np.frombuffer(text.encode("utf-32-le"), "<u4"))
