@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patchwell.config import RunConfig
 from patchwell.functions.text import address_text, text_key, trim_spaces
-from patchwell.operators.joins import fits, left_lookup
+from patchwell.operators.joins import fits, left_lookup, lookup_join
 from patchwell.session import checkpoint_dir
 
 # Street-type words and their abbreviations, as they are written in the address data.
@@ -122,26 +122,40 @@ LEAST_NAME_LETTERS = 6
 def typing_error_links(keys: DataFrame) -> DataFrame:
     """``(_key, node)``: address keys that share a node differ by one letter of one long word.
 
-    Each long word is indexed with every letter left out in turn. Words that are equal without their n-th
-    letter differ in it only; a word that equals a longer one without a letter lacks that letter. Numbers
-    and all other words must be equal, so keys meet without being compared in pairs.
+    Numbers and all other words must be equal, so keys meet without being compared in pairs. Only words that
+    resemble another one of any address are looked at.
     """
     words = F.split("_key", " ")
     slots = keys.select("_key", words.alias("_words"), F.posexplode(words).alias("_slot", "_word")).filter(
         (F.length("_word") >= LEAST_NAME_LETTERS) & ~F.col("_word").rlike(r"\p{N}"))
+    similar = similar_words(slots.select("_word").distinct()).checkpoint()
+    slots = lookup_join(slots, similar, "_word", "inner", fits(similar, RunConfig().broadcast_max_rows))
     rest = F.array_join(F.transform("_words", lambda w, i: F.when(i == F.col("_slot"), "*").otherwise(w)), " ")
-    size = F.length("_word")
-    places = F.transform(F.sequence(F.lit(1), size), lambda i: F.struct(
-        i.alias("place"), F.concat(F.substring("_word", F.lit(1), i - 1), F.substring("_word", i + 1, size)).alias("text")))
-    whole = F.array(F.struct(F.lit(0).alias("place"), F.col("_word").alias("text")))
-    rows = slots.select("_key", rest.alias("_rest"), F.inline(F.concat(places, whole)))
-    changed = rows.filter("place > 0").select("_key", F.concat_ws("|", "_rest", "place", "text").alias("node"), F.lit(True).alias("_meets"))
-    missing = rows.select("_key", F.concat_ws("|", "_rest", "text").alias("node"), (F.col("place") == 0).alias("_meets"))
-    links = changed.unionByName(missing).groupBy("node", "_key").agg(F.bool_or("_meets").alias("_meets"))
+    links = slots.select("_key", F.concat_ws("|", rest, "place", "text").alias("node"), "_meets")
     shared = links.groupBy("node").agg(F.count(F.lit(1)).alias("_n"), F.bool_or("_meets").alias("_any")).filter("_n > 1 and _any")
     return links.join(shared, "node", "left_semi").select("_key", "node")
 
 
+def similar_words(words: DataFrame) -> DataFrame:
+    """``_word, place, text, _meets``: words that share a place and text differ by one letter, if one of them ``_meets``.
+
+    Each word is indexed with every letter left out in turn. Words that are equal without their n-th letter
+    differ in it only (``place`` is n); a word that equals a longer one without a letter lacks that letter
+    (``place`` is NULL, and the shorter word meets the others). Words that resemble no other have no rows.
+    """
+    size = F.length("_word")
+    cuts = F.transform(F.sequence(F.lit(1), size), lambda i: F.struct(
+        i.alias("at"), F.concat(F.substring("_word", F.lit(1), i - 1), F.substring("_word", i + 1, size)).alias("text")))
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.col("_word").alias("text")))
+    rows = words.select("_word", F.inline(F.concat(cuts, whole)))
+    changed = rows.filter("at > 0").select("_word", F.col("at").cast("string").alias("place"), "text", F.lit(True).alias("_meets"))
+    missing = rows.groupBy("_word", F.lit(None).cast("string").alias("place"), "text").agg(F.bool_or(F.col("at") == 0).alias("_meets"))
+    found = changed.unionByName(missing)
+    shared = found.groupBy("place", "text").agg(F.count(F.lit(1)).alias("_n"), F.bool_or("_meets").alias("_any")) \
+        .filter("_n > 1 and _any").select(F.col("place").alias("_place"), F.col("text").alias("_text"))
+    return found.join(shared, (F.col("text") == F.col("_text")) & F.col("place").eqNullSafe(F.col("_place")), "left_semi")
+
+
 # Weights of the evidence that two persons are one patient.
 DUPLICATE_WEIGHTS = {"treatment_number": 0.4, "phone": 0.3, "address": 0.2, "birthdate": 0.1}
 

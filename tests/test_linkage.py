@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from patchwell.operators.linkage import near_duplicate_addresses, possible_duplicate_persons
+from patchwell.operators.linkage import near_duplicate_addresses, possible_duplicate_persons, similar_words
 from tests.test_run import ADDR, ATTR
 
 OLD = dt.datetime(2020, 1, 1)
@@ -53,3 +53,11 @@ def test_typing_errors_meet_and_short_names_stay_apart(spark):
     got = {r.address_key: r.variants for r in near_duplicate_addresses(addrs).collect()}
     # "tarri" has five letters, too few to be taken for a slip
     assert got == {"14 tarimi ln": 4, "улица ленина 5": 2}
+
+
+def test_only_words_that_resemble_another_are_indexed(spark):
+    words = ["kasilo", "lasilo", "kasil", "marina", "marinas", "adeniyi", "independence"]
+    found = similar_words(spark.createDataFrame([(w,) for w in words], "_word string")).collect()
+    assert {r["_word"] for r in found} == {"kasilo", "lasilo", "kasil", "marina", "marinas"}
+    assert sorted(r["_word"] for r in found if r["text"] == "asilo" and r["place"] == "1") == ["kasilo", "lasilo"]
+    assert len(found) < 10
