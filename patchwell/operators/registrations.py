@@ -65,9 +65,13 @@ def birth_key(birthdate: Column) -> Column:
 
 
 def _gather(traits: DataFrame) -> DataFrame:
-    """``id`` and an array of values per trait, from rows ``id, trait, value``."""
-    return traits.where("value IS NOT NULL").groupBy("id").agg(
+    """``id`` and an array of values per trait, from rows ``id, trait, value``; ids without any value are left out.
+
+    These are dropped last, as a filter on the values would work out every value again.
+    """
+    people = traits.groupBy("id").agg(
         *[F.sort_array(F.collect_set(F.when(F.col("trait") == t, F.col("value")))).alias(t) for t in TRAITS])
+    return people.where(F.size(F.concat(*TRAITS)) > 0)
 
 
 def record_traits(masters: Masters, cfg: RunConfig = RunConfig()) -> DataFrame:

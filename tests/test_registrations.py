@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from patchwell.operators.registrations import REGISTRATION_IDENTIFIER, recognise
+from patchwell.operators.registrations import REGISTRATION_IDENTIFIER, recognise, registration_traits
 from patchwell.plans.registrations import add_people, write_tables
 from patchwell.sources.tables import Masters, read_masters
 from tests.test_run import ADDR, ATTR
@@ -106,3 +106,12 @@ def test_new_people_are_added_once_and_a_second_run_adds_nobody(spark, tables, f
 def test_no_registrations(tables):
     masters, registrations = tables
     assert recognise(registrations.limit(0), masters).count() == 0
+
+
+def test_values_are_worked_out_once_and_silent_registrations_left_out(spark):
+    # Made-up registrations: the second says nothing.
+    rows = [(1, None, "08012345678", ["12 Mill Road"], None, 1, 1, VISIT), (2, " ", "-", ["..."], None, 1, 1, VISIT)]
+    traits = registration_traits(spark.createDataFrame(rows, REGISTRATION))
+    assert [(r["id"], r["phone"], r["address"], r["number"]) for r in traits.collect()] == [(1, ["8012345678"], ["12 mill"], [])]
+    plan = traits._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_" in line]
