@@ -8,11 +8,12 @@ import tempfile
 
 import pytest
 
-from patchwell.config import RunConfig
+from patchwell.config import RunConfig, Status
 from patchwell.operators.reports import detail_report
 from patchwell.plans import backlog
 from patchwell.plans.run import apply_upload_file
 from patchwell.sources import sinks
+from patchwell.sources.upload_lines import accepted_rows, parse_lines
 from tests.test_run import _masters
 
 HEADER = "art_id,new_phone,new_address,new_birthdate"
@@ -116,3 +117,22 @@ def test_a_failed_run_keeps_the_last_result(spark, monkeypatch):
     with pytest.raises(ZeroDivisionError):
         jobs.apply_upload_file(spark, tables)
     assert sinks.published(spark, place) == runs
+
+
+def test_rows_kept_between_steps_do_not_grow_with_files_per_patient(spark, monkeypatch):
+    # two made-up phones take turns in every file, so each file's outcome depends on all before it
+    count = 12
+    rows = [row for f in range(1, count + 1) for row in ((f, 1, HEADER), (f, 2, f"PX1,0910000000{f % 2},,"), (f, 3, f"PX2,0920000000{f % 2},,"))]
+    uploads = [(f, dt.datetime(2025, 3, f, 9, 0)) for f in range(1, count + 1)]
+    kept, stored = [], backlog._stored
+
+    def counted(frame):
+        frame = stored(frame)
+        kept.append(frame.count())
+        return frame
+
+    monkeypatch.setattr(backlog, "_stored", counted)
+    staging = backlog.stage_files(accepted_rows(parse_lines(spark.createDataFrame(rows, LINES))),
+                                  spark.createDataFrame(uploads, FILES), _masters(spark)).collect()
+    assert len(staging) == 2 * count and {r.phone_status for r in staging} == {Status.DONE}
+    assert sum(kept) <= 3 * len(staging)
